@@ -50,7 +50,7 @@ def is_company_code(c) -> Column:
     multiple of 10. Null in, false out.
     """
     c = _col(c)
-    return F.coalesce(c.rlike(ELEVEN_DIGITS) & F.luhn_check(c), F.lit(False))
+    return F.coalesce(c.rlike(ELEVEN_DIGITS) & F.call_function("luhn_check", c), F.lit(False))
 
 
 def padded_company_code(c) -> Column:
