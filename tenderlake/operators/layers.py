@@ -189,13 +189,13 @@ def company_entities(winners: DataFrame) -> DataFrame:
 NOT_RECIPIENT_ROLES = ["IMPRESA AUSILIARIA", "SUBAPPALTATORE QUALIFICANTE"]
 
 
-def recipients(winners: DataFrame) -> DataFrame:
-    """Real recipients of each lot with equal shares and a no-lead joint-venture mark.
+def recipient_counts(winners: DataFrame) -> DataFrame:
+    """Distinct (lot, recipient) pairs with the lot's recipient count and no-lead mark.
 
     Firms that only lend qualifications are dropped; null roles stay. The
     recipient is the normalised code (a null code is one recipient). Rows are
-    reduced to distinct (lot, recipient) pairs, then per-lot counts are joined
-    back; both steps share one hash partitioning on the lot id.
+    hash-partitioned on the lot id once; the pair aggregation, the per-lot
+    counts and the join back all reuse that partitioning.
     """
     role = F.col("ruolo")
     kept = winners.filter(F.col("cig").isNotNull()).filter(
@@ -212,7 +212,15 @@ def recipients(winners: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("recipients"),
         (F.max("member") & ~F.max("lead")).alias("jv_no_lead"),
     )
-    return pairs.join(per_lot, "cig").select(
+    return pairs.join(per_lot, "cig").select("cig", "recipient", "recipients", "jv_no_lead")
+
+
+def recipients(winners: DataFrame) -> DataFrame:
+    """Real recipients of each lot with equal shares and a no-lead joint-venture mark.
+
+    Shares of a lot sum to 1. Repeated rows and files do not change the result.
+    """
+    return recipient_counts(winners).select(
         "cig", "recipient", (F.lit(1.0) / F.col("recipients")).alias("share"), "jv_no_lead"
     )
 
