@@ -229,8 +229,9 @@ def programme_owner(ref) -> F.Column:
 
 
 def valid_programme(ref) -> F.Column:
+    """The reference has the published layout; its owner code is reported, not required to pass."""
     r = F.col(ref) if isinstance(ref, str) else ref
-    return F.coalesce(r.rlike(PROGRAMME_REFERENCE), F.lit(False)) & C.is_company_code(programme_owner(r))
+    return F.coalesce(r.rlike(PROGRAMME_REFERENCE), F.lit(False))
 
 
 def programme_records(lots: DataFrame) -> DataFrame:
@@ -238,6 +239,7 @@ def programme_records(lots: DataFrame) -> DataFrame:
     refs = lots.filter(valid_programme("cui_programma"))
     return refs.groupBy(F.col("cui_programma").alias("programme")).agg(
         F.first(programme_owner(F.col("cui_programma"))).alias("owner_code"),
+        C.is_company_code(F.first(programme_owner(F.col("cui_programma")))).alias("owner_code_valid"),
         F.substring(F.first("cui_programma"), 13, 4).cast("int").alias("programme_year"),
         F.count(F.lit(1)).alias("programme_lots"),
         F.sum("importo_lotto").cast("decimal(20,2)").alias("programme_value"),
@@ -259,7 +261,7 @@ def link_funds(lots: DataFrame, programmes: DataFrame) -> DataFrame:
     linked = link_on_code(base, programmes, "cui_programma", "programme", valid=valid_programme)
     return linked.select(
         "cig", "cui_programma", "programme", F.col("programme").isNotNull().alias("linked"),
-        "owner_code", "programme_year", "programme_lots", "programme_value", "fund_lots",
+        "owner_code", "owner_code_valid", "programme_year", "programme_lots", "programme_value", "fund_lots",
         F.coalesce(F.col("owner_code") == F.col("cf_amministrazione_appaltante"), F.lit(False))
         .alias("owner_is_authority"),
         "recovery_fund", "importo_lotto",
