@@ -45,3 +45,23 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the work root for one run's output."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system (local, HDFS or object store)."""
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under a folder on the cluster file system."""
+    fs, hpath = _filesystem(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
