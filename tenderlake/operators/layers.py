@@ -124,19 +124,17 @@ FROM b GROUP BY cig
 """
 
 
-def cpv_bridge(rows: DataFrame, merged: DataFrame | None = None) -> DataFrame:
-    """Every (lot, category) pair over all versions, with the files holding it.
+def cpv_bridge_typed(bronze: DataFrame, merged: DataFrame) -> DataFrame:
+    """Every (lot, category) pair of typed rows, with the files holding it and the main mark.
 
     ``is_main`` marks the category the merged lot kept; lots without a main
     row stay in the bridge with ``is_main`` false.
     """
-    bronze = to_bronze(rows.select("cig", "cod_cpv", "src"))
     pairs = (
         bronze.filter(F.col("cod_cpv").isNotNull())
         .groupBy("cig", "cod_cpv")
         .agg(F.countDistinct("src").alias("files"))
     )
-    merged = merged if merged is not None else merged_lots(rows)
     kept = merged.select("cig", F.col("cod_cpv").alias("main_cpv"))
     return pairs.join(kept, "cig", "left").select(
         "cig", "cod_cpv", "files",
@@ -144,6 +142,12 @@ def cpv_bridge(rows: DataFrame, merged: DataFrame | None = None) -> DataFrame:
     )
 
 
+def cpv_bridge(rows: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """Bridge of lots to all their categories over all versions, from raw rows."""
+    bronze = to_bronze(rows.select("cig", "cod_cpv", "src"))
+    return cpv_bridge_typed(bronze, merged if merged is not None else merged_lots(rows))
+
+
 def most_used_name(named: DataFrame, key: str, name: str) -> DataFrame:
     """Per key: the name on most rows (ties to the smallest), distinct names and rows.
 
