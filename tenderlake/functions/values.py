@@ -14,6 +14,12 @@ CIG_FORMAT = r"\A[0-9A-Z]{10}\z"
 ISTAT_FORMAT = r"\A[0-9]{6}\z"
 INTEGER_TEXT = r"\A([0-9]+)(\.0+)?\z"
 BLANK = r"(?U)\A\s*\z"
+# White-space characters a blank value may consist of (ASCII controls, the
+# no-break spaces, the ideographic space and the Unicode space separators).
+WHITE_SPACE = (
+    " \t\n\r\f\v\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 REPLACEMENT_CHAR = "�"
 NOT_AVAILABLE_CPV = "99999999"
 
@@ -44,7 +50,7 @@ def amount_exact(c, precision: int = 38, scale: int = 6) -> Column:
 def iso_date(c) -> Column:
     """Date of text 'YYYY-MM-DD' naming a real calendar day, else null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def integer_text(c) -> Column:

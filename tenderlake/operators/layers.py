@@ -29,7 +29,7 @@ def _typed(name: str, raw: Column) -> Column:
     """Bronze value of one column from its raw text, by the column's name."""
     if name in UNCHANGED_COLUMNS:
         return raw
-    v = F.when(~F.coalesce(raw.rlike(V.BLANK), F.lit(False)), raw)
+    v = F.when(F.btrim(raw, F.lit(V.WHITE_SPACE)) != "", raw)
     if name.startswith("importo_"):
         return F.when(V.is_amount(v), v.try_cast("decimal(18,2)"))
     if name in INTEGER_COLUMNS:
@@ -77,13 +77,15 @@ def merge_versions(bronze_main: DataFrame) -> DataFrame:
     the row order or the number of repeats. ``latest_src`` is the latest file
     holding a main row of the lot.
     """
-    vk = version_key("src")
     fields = [c for c in bronze_main.columns if c not in MERGE_EXCLUDED]
+    # The file order is computed once per row, not once per merged field.
+    keyed = bronze_main.withColumn("__vk", version_key("src"))
+    vk = F.col("__vk")
     aggs = [
         F.max(F.when(F.col(c).isNotNull(), F.struct(vk.alias("k"), F.col(c).alias("v"))))["v"].alias(c)
         for c in fields
     ]
-    return bronze_main.groupBy("cig").agg(*aggs, F.max(vk)["src"].alias("latest_src"))
+    return keyed.groupBy("cig").agg(*aggs, F.max(vk)["src"].alias("latest_src"))
 
 
 def merged_lots(rows: DataFrame) -> DataFrame:

@@ -197,27 +197,30 @@ def change_kinds(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> D
 
     added (earlier null, delta not), removed (the reverse), case_only (equal
     once upper-cased), format_only (equal once trimmed, or as integers), and
-    changed (any other difference). Equal pairs count nowhere.
+    changed (any other difference). Equal pairs count nowhere. Only the
+    differing (column, earlier, delta) values of each pair are emitted, and
+    they are counted with map-side partial aggregation per column.
     """
     columns = list(columns or CONTRACT_COLUMNS)
     pairs = delta_pairs(rows, delta, columns)
-    aggs = []
-    for i in range(len(columns)):
-        m, d = F.col(f"m{i}"), F.col(f"d{i}")
-        both = m.isNotNull() & d.isNotNull()
-        differ = both & (m != d)
-        case_only = differ & (F.upper(m) == F.upper(d))
-        format_only = differ & (F.upper(m) != F.upper(d)) & format_equal(m, d)
-        aggs += [
-            F.count_if(m.isNull() & d.isNotNull()).alias(f"added_{i}"),
-            F.count_if(m.isNotNull() & d.isNull()).alias(f"removed_{i}"),
-            F.count_if(case_only).alias(f"case_only_{i}"),
-            F.count_if(format_only).alias(f"format_only_{i}"),
-            F.count_if(differ & ~case_only & ~format_only).alias(f"changed_{i}"),
-        ]
-    measures = ["added", "removed", "case_only", "format_only", "changed"]
-    long = _long_counts(pairs.agg(*aggs), columns, measures)
-    return long.filter(sum((F.col(x) for x in measures), F.lit(0)) > 0)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"m{i}").alias("m"), F.col(f"d{i}").alias("d"))
+        for i, c in enumerate(columns)
+    ])
+    differing = F.filter(cells, lambda x: ~x["m"].eqNullSafe(x["d"]))
+    long = pairs.select(F.explode(differing).alias("x")).select("x.column", "x.m", "x.d")
+    m, d = F.col("m"), F.col("d")
+    both = m.isNotNull() & d.isNotNull()
+    case_only = both & (F.upper(m) == F.upper(d))
+    format_only = both & (F.upper(m) != F.upper(d)) & format_equal(m, d)
+    counted = long.groupBy("column").agg(
+        F.count_if(m.isNull() & d.isNotNull()).alias("added"),
+        F.count_if(m.isNotNull() & d.isNull()).alias("removed"),
+        F.count_if(case_only).alias("case_only"),
+        F.count_if(format_only).alias("format_only"),
+        F.count_if(both & ~case_only & ~format_only).alias("changed"),
+    )
+    return counted
 
 
 def delta_overlap(rows: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ VERSION_PREFIX = "version="
 def field_states(rows: DataFrame) -> DataFrame:
     """Per lot, the (file order, value) state of every field, from raw contract rows."""
     bronze = bronze_main_rows(rows)
-    vk = version_key("src")
     fields = [c for c in bronze.columns if c not in MERGE_EXCLUDED]
+    bronze = bronze.withColumn("__vk", version_key("src"))
+    vk = F.col("__vk")
     return bronze.groupBy("cig").agg(
         *[F.max(F.when(F.col(c).isNotNull(), F.struct(vk.alias("k"), F.col(c).alias("v")))).alias(c) for c in fields],
         F.max(vk).alias("latest"),
