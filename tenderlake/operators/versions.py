@@ -105,18 +105,25 @@ WHERE src = '20260901-cig_csv' AND flag_prevalente = '1' GROUP BY 1
 def delta_pairs(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> DataFrame:
     """Main rows of a delta joined on equal lot id with main rows of every other file.
 
-    Each side's column c is renamed to d<i> / m<i>. Every matching pair counts,
-    so a lot repeated on a side multiplies. Both filters reach the scan.
+    Each side's column c is renamed to d<i> / m<i>. Every matching pair
+    counts, so a lot repeated on a side multiplies; instead of emitting those
+    pairs, identical rows are first collapsed with their count and each joined
+    pair carries the weight ``w`` = product of the two counts. Both sides are
+    hash-partitioned on the lot id once, and the collapse and the join reuse
+    that partitioning. The source filters reach the scan.
     """
     columns = list(columns or CONTRACT_COLUMNS)
     mains = main_rows(rows)
-    d = mains.filter(F.col("src") == delta).select(
-        F.col("cig").alias("key"), *[F.col(c).alias(f"d{i}") for i, c in enumerate(columns)]
-    )
-    m = mains.filter(F.col("src") != delta).select(
-        F.col("cig").alias("key"), *[F.col(c).alias(f"m{i}") for i, c in enumerate(columns)]
-    )
-    return d.join(m, "key")
+
+    def side(condition, prefix):
+        picked = mains.filter(condition).select(
+            F.col("cig").alias("key"), *[F.col(c).alias(f"{prefix}{i}") for i, c in enumerate(columns)]
+        )
+        return picked.repartition("key").groupBy(picked.columns).agg(F.count(F.lit(1)).alias(f"n_{prefix}"))
+
+    d = side(F.col("src") == delta, "d")
+    m = side(F.col("src") != delta, "m")
+    return d.join(m, "key").withColumn("w", F.col("n_d") * F.col("n_m")).drop("n_d", "n_m")
 
 
 def _long_counts(wide: DataFrame, columns, measures, keep=()):
@@ -135,9 +142,11 @@ def field_diff(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> Dat
     """
     columns = list(columns or CONTRACT_COLUMNS)
     pairs = delta_pairs(rows, delta, columns)
+    w = F.col("w")
     wide = pairs.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        *[F.count_if(~F.col(f"d{i}").eqNullSafe(F.col(f"m{i}"))).alias(f"differing_{i}") for i in range(len(columns))],
+        F.coalesce(F.sum(w), F.lit(0)).alias("pairs"),
+        *[F.coalesce(F.sum(F.when(~F.col(f"d{i}").eqNullSafe(F.col(f"m{i}")), w)), F.lit(0)).alias(f"differing_{i}")
+          for i in range(len(columns))],
     )
     return (
         _long_counts(wide, columns, ["differing"], keep=["pairs"])
@@ -164,7 +173,7 @@ def outcome_transitions(rows: DataFrame, delta: str = DEFAULT_DELTA, k: int = 8)
     pairs = delta_pairs(rows, delta, ["ESITO"])
     return (
         pairs.groupBy(F.col("m0").alias("monthly"), F.col("d0").alias("delta"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("w").alias("n"))
         .orderBy(F.col("n").desc(), F.col("monthly").asc_nulls_first(), F.col("delta").asc_nulls_first())
         .limit(k)
     )
@@ -208,19 +217,22 @@ def change_kinds(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> D
         for i, c in enumerate(columns)
     ])
     differing = F.filter(cells, lambda x: ~x["m"].eqNullSafe(x["d"]))
-    long = pairs.select(F.explode(differing).alias("x")).select("x.column", "x.m", "x.d")
-    m, d = F.col("m"), F.col("d")
+    long = pairs.select("w", F.explode(differing).alias("x")).select("w", "x.column", "x.m", "x.d")
+    m, d, w = F.col("m"), F.col("d"), F.col("w")
     both = m.isNotNull() & d.isNotNull()
     case_only = both & (F.upper(m) == F.upper(d))
     format_only = both & (F.upper(m) != F.upper(d)) & format_equal(m, d)
-    counted = long.groupBy("column").agg(
-        F.count_if(m.isNull() & d.isNotNull()).alias("added"),
-        F.count_if(m.isNotNull() & d.isNull()).alias("removed"),
-        F.count_if(case_only).alias("case_only"),
-        F.count_if(format_only).alias("format_only"),
-        F.count_if(both & ~case_only & ~format_only).alias("changed"),
+
+    def weighted(condition):
+        return F.coalesce(F.sum(F.when(condition, w)), F.lit(0)).cast("long")
+
+    return long.groupBy("column").agg(
+        weighted(m.isNull() & d.isNotNull()).alias("added"),
+        weighted(m.isNotNull() & d.isNull()).alias("removed"),
+        weighted(case_only).alias("case_only"),
+        weighted(format_only).alias("format_only"),
+        weighted(both & ~case_only & ~format_only).alias("changed"),
     )
-    return counted
 
 
 def delta_overlap(rows: DataFrame) -> DataFrame:
