@@ -268,6 +268,60 @@ def link_funds(lots: DataFrame, programmes: DataFrame) -> DataFrame:
     )
 
 
+def delegation_flows(lots: DataFrame) -> DataFrame:
+    """Lots and value per (delegating authority, delegated authority) pair.
+
+    Keys are validated company codes or placeholders only, so a person acting
+    as an authority is never named: such a side is grouped under a null key.
+    Only lots naming a delegating or a delegated authority count.
+    """
+    def key(col):
+        c = F.col(col)
+        return F.when(C.is_company_code(c) | F.coalesce(c.startswith("CFAVCP-"), F.lit(False)), c)
+
+    delegated = lots.filter(F.col("cf_sa_delegante").isNotNull() | F.col("cf_sa_delegata").isNotNull())
+    return delegated.groupBy(
+        key("cf_sa_delegante").alias("delegating_key"), key("cf_sa_delegata").alias("delegated_key")
+    ).agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.sum("importo_lotto").cast("decimal(20,2)").alias("value"),
+        F.count_if(V.is_direct_award("tipo_scelta_contraente")).alias("direct_awards"),
+    )
+
+
+def award_delays(lots: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from publication to the outcome notice, per procedure and year, over current lots.
+
+    Median and 90th percentile come from a mergeable quantile sketch, so memory
+    per group stays bounded at any size. Notices dated before publication are
+    counted apart and left out of the percentiles.
+    """
+    days = F.datediff(F.col("data_comunicazione_esito"), F.col("data_pubblicazione"))
+    dated = lots.select(
+        F.col("tipo_scelta_contraente").alias("procedure"), F.col("anno_pubblicazione").alias("year"),
+        days.alias("days"),
+    )
+    valid = F.when(F.col("days") >= 0, F.col("days"))
+    return dated.groupBy("procedure", "year").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count(valid).alias("with_notice"),
+        F.count_if(F.col("days") < 0).alias("notice_before_publication"),
+        F.percentile_approx(valid, [0.5, 0.9], accuracy).alias("q"),
+        F.max(valid).alias("max_days"),
+    ).select(
+        "procedure", "year", "lots", "with_notice", "notice_before_publication",
+        F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p90_days"), "max_days",
+    )
+
+
+def run_delegation_flows(spark: SparkSession, root: str) -> DataFrame:
+    return delegation_flows(L.merged_lots(tables.contract_rows(spark, root)))
+
+
+def run_award_delays(spark: SparkSession, root: str) -> DataFrame:
+    return award_delays(L.merged_lots(tables.contract_rows(spark, root)))
+
+
 def run_authority_totals(spark: SparkSession, root: str) -> DataFrame:
     return authority_totals(L.flagged_lots(tables.contract_rows(spark, root))).orderBy(
         F.col("authority_key").asc_nulls_first(), "year", "procedure")
