@@ -110,14 +110,21 @@ def file_overview(rows: DataFrame) -> DataFrame:
 
     Publication dates compare as text, whatever their form.
     """
+    return rows.groupBy(F.col("src").alias("file")).agg(*_overview_measures())
+
+
+def _overview_measures():
     flag = F.col("flag_prevalente")
-    return rows.groupBy(F.col("src").alias("file")).agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("cig").alias("cigs"),
         F.count_if(flag.isNotNull() & (flag != MAIN_FLAG)).alias("secondary_cpv_rows"),
         F.min("data_pubblicazione").alias("first_published"),
         F.max("data_pubblicazione").alias("last_published"),
-    )
+    ]
+
+
+OVERVIEW_COLUMNS = ["rows", "cigs", "secondary_cpv_rows", "first_published", "last_published"]
 
 
 FILE_OVERVIEW_SQL = """
@@ -140,6 +147,10 @@ def format_checks(rows: DataFrame) -> DataFrame:
     A null is not bad for the lot id, the category code or the place code,
     but a null publication date is. A final line break makes a value bad.
     """
+    return rows.groupBy(F.col("src").alias("file")).agg(*_format_measures())
+
+
+def _format_measures():
     date = F.col("data_pubblicazione")
     fffd = V.REPLACEMENT_CHAR
     broken = (
@@ -147,14 +158,17 @@ def format_checks(rows: DataFrame) -> DataFrame:
         | F.coalesce(F.col("oggetto_lotto").contains(fffd), F.lit(False))
         | F.coalesce(F.col("TIPO_APPALTO_RISERVATO").contains(fffd), F.lit(False))
     )
-    return rows.groupBy(F.col("src").alias("file")).agg(
+    return [
         F.count_if(_bad("cig", V.CIG_FORMAT)).alias("bad_cig"),
         F.count_if(_bad("cod_cpv", V.CPV_WITH_CHECK)).alias("bad_cpv"),
         F.count_if(_bad("luogo_istat", V.ISTAT_FORMAT)).alias("bad_istat"),
         F.count_if(F.col("luogo_istat").isNull()).alias("null_istat"),
         F.count_if(V.iso_date(date).isNull()).alias("bad_date"),
         F.count_if(broken).alias("replacement_chars"),
-    )
+    ]
+
+
+FORMAT_COLUMNS = ["bad_cig", "bad_cpv", "bad_istat", "null_istat", "bad_date", "replacement_chars"]
 
 
 FORMAT_CHECKS_SQL = """
@@ -185,8 +199,20 @@ def null_rates(rows: DataFrame, columns=None) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)],
     )
+    return _null_rates_long(counted, columns)
+
+
+def _null_measures(columns):
+    """Main-row and per-column null counts, for scans that also read non-main rows."""
+    main = is_main()
+    return [F.count_if(main).alias("__rows")] + [
+        F.count_if(main & F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)
+    ]
+
+
+def _null_rates_long(counted: DataFrame, columns) -> DataFrame:
     names = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(f"n{i}"), F.lit(c))])
-    long = counted.unpivot(
+    long = counted.filter(F.col("__rows") > 0).unpivot(
         ["file", "__rows"], [f"n{i}" for i in range(len(columns))], "slot", "nulls"
     )
     return long.select(
@@ -311,21 +337,55 @@ def cpv_profile(rows: DataFrame) -> DataFrame:
 
     with_check + bare + sentinel + other + missing = rows.
     """
+    return rows.groupBy(F.col("src").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), *_cpv_measures()
+    )
+
+
+def _cpv_measures():
     cpv = F.col("cod_cpv")
     with_check = F.coalesce(cpv.rlike(V.CPV_WITH_CHECK), F.lit(False))
     eight = F.coalesce(cpv.rlike(V.EIGHT_DIGITS), F.lit(False))
     sentinel = F.coalesce(cpv == V.NOT_AVAILABLE_CPV, F.lit(False))
-    return rows.groupBy(F.col("src").alias("file")).agg(
-        F.count(F.lit(1)).alias("rows"),
+    return [
         F.count_if(with_check).alias("with_check"),
         F.count_if(eight & ~sentinel).alias("bare"),
         F.count_if(sentinel).alias("sentinel"),
         F.count_if(cpv.isNotNull() & ~with_check & ~eight).alias("other"),
         F.count_if(cpv.isNull()).alias("missing"),
         F.count_if(F.col("descrizione_cpv").isNull()).alias("no_description"),
+    ]
+
+
+CPV_COLUMNS = ["with_check", "bare", "sentinel", "other", "missing", "no_description"]
+
+
+def file_measures(rows: DataFrame, columns=None) -> DataFrame:
+    """Every per-file measure of four reports in one scan and one aggregation.
+
+    The overview, format checks, category-code profile and null rates all
+    group by file; computing them together reads the raw rows once. The
+    result has one row per file and is small.
+    """
+    columns = list(columns or CONTRACT_COLUMNS)
+    return rows.groupBy(F.col("src").alias("file")).agg(
+        *_overview_measures(), *_format_measures(), *_cpv_measures(), *_null_measures(columns)
     )
 
 
+def file_reports(measures: DataFrame, columns=None) -> dict:
+    """The four per-file reports projected from ``file_measures``."""
+    columns = list(columns or CONTRACT_COLUMNS)
+    return {
+        "file_overview": measures.select("file", *OVERVIEW_COLUMNS),
+        "format_checks": measures.select("file", *FORMAT_COLUMNS),
+        "cpv_profile": measures.select("file", "rows", *CPV_COLUMNS),
+        "null_rates": _null_rates_long(
+            measures.select("file", "__rows", *[f"n{i}" for i in range(len(columns))]), columns
+        ),
+    }
+
+
 CPV_PROFILE_SQL = """
 SELECT src AS file, count(*)::BIGINT AS rows,
   count(*) FILTER (WHERE regexp_full_match(cod_cpv, '[0-9]{8}-[0-9]'))::BIGINT AS with_check,

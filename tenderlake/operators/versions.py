@@ -141,7 +141,12 @@ def field_diff(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> Dat
     All columns are counted in one aggregation over the joined pairs.
     """
     columns = list(columns or CONTRACT_COLUMNS)
-    pairs = delta_pairs(rows, delta, columns)
+    return field_diff_of_pairs(delta_pairs(rows, delta, columns), columns)
+
+
+def field_diff_of_pairs(pairs: DataFrame, columns=None) -> DataFrame:
+    """field_diff over weighted pairs already computed by ``delta_pairs``."""
+    columns = list(columns or CONTRACT_COLUMNS)
     w = F.col("w")
     wide = pairs.agg(
         F.coalesce(F.sum(w), F.lit(0)).alias("pairs"),
@@ -170,9 +175,13 @@ SELECT "column", differing::BIGINT AS differing, n::BIGINT AS pairs FROM c, p WH
 
 def outcome_transitions(rows: DataFrame, delta: str = DEFAULT_DELTA, k: int = 8) -> DataFrame:
     """Most common (earlier, delta) outcome pairs; a null outcome is a value of its own."""
-    pairs = delta_pairs(rows, delta, ["ESITO"])
+    return outcome_transitions_of_pairs(delta_pairs(rows, delta, ["ESITO"]), "0", k)
+
+
+def outcome_transitions_of_pairs(pairs: DataFrame, slot: str, k: int = 8) -> DataFrame:
+    """outcome_transitions over weighted pairs; ``slot`` is the outcome's column index."""
     return (
-        pairs.groupBy(F.col("m0").alias("monthly"), F.col("d0").alias("delta"))
+        pairs.groupBy(F.col("m" + slot).alias("monthly"), F.col("d" + slot).alias("delta"))
         .agg(F.sum("w").alias("n"))
         .orderBy(F.col("n").desc(), F.col("monthly").asc_nulls_first(), F.col("delta").asc_nulls_first())
         .limit(k)
@@ -211,7 +220,12 @@ def change_kinds(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> D
     they are counted with map-side partial aggregation per column.
     """
     columns = list(columns or CONTRACT_COLUMNS)
-    pairs = delta_pairs(rows, delta, columns)
+    return change_kinds_of_pairs(delta_pairs(rows, delta, columns), columns)
+
+
+def change_kinds_of_pairs(pairs: DataFrame, columns=None) -> DataFrame:
+    """change_kinds over weighted pairs already computed by ``delta_pairs``."""
+    columns = list(columns or CONTRACT_COLUMNS)
     cells = F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"m{i}").alias("m"), F.col(f"d{i}").alias("d"))
         for i, c in enumerate(columns)

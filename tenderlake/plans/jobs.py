@@ -40,7 +40,7 @@ def _write_all(spark: SparkSession, outputs: dict, out_dir: str) -> DataFrame:
 
 
 def contract_profile_reports(rows: DataFrame, delta: str = Vs.DEFAULT_DELTA) -> dict:
-    """Every contract profiling report, by name (lazy plans)."""
+    """Every contract profiling report, by name (lazy plans over the raw rows)."""
     return {
         "file_overview": P.file_overview(rows),
         "format_checks": P.format_checks(rows),
@@ -61,8 +61,32 @@ def contract_profile_reports(rows: DataFrame, delta: str = Vs.DEFAULT_DELTA) ->
 
 def profile_contracts(spark: SparkSession, rows: DataFrame, out_dir: str,
                       delta: str = Vs.DEFAULT_DELTA) -> DataFrame:
-    """The contract profiling job: formats, nulls, categories, amounts, codes, delta comparison."""
-    return _write_all(spark, contract_profile_reports(rows, delta), out_dir)
+    """The contract profiling job: formats, nulls, categories, amounts, codes, delta comparison.
+
+    Scans are shared: the four per-file reports come from one aggregation,
+    written first; the three delta comparisons come from one written set of
+    weighted pairs.
+    """
+    work = os.path.join(out_dir, "_shared")
+    P.file_measures(rows).write.mode("errorifexists").parquet(os.path.join(work, "file_measures"))
+    Vs.delta_pairs(rows, delta).write.mode("errorifexists").parquet(os.path.join(work, "delta_pairs"))
+    measures = spark.read.parquet(os.path.join(work, "file_measures"))
+    pairs = spark.read.parquet(os.path.join(work, "delta_pairs"))
+    esito = str(Vs.CONTRACT_COLUMNS.index("ESITO"))
+    reports = dict(P.file_reports(measures))
+    reports.update({
+        "value_frequencies": P.value_frequencies(rows),
+        "amount_profile": P.amount_profile(rows),
+        "main_row_audit": P.main_row_audit(rows),
+        "authority_code_kinds": I.authority_code_kinds(rows),
+        "validate_company_codes": I.validate_company_codes(rows),
+        "delta_years": Vs.delta_years(rows, delta),
+        "field_diff": Vs.field_diff_of_pairs(pairs),
+        "outcome_transitions": Vs.outcome_transitions_of_pairs(pairs, esito),
+        "change_kinds": Vs.change_kinds_of_pairs(pairs),
+        "delta_overlap": Vs.delta_overlap(rows),
+    })
+    return _write_all(spark, reports, out_dir)
 
 
 def winner_profile_reports(winners: DataFrame, contracts: DataFrame) -> dict:
