@@ -89,8 +89,11 @@ def has_personal_shape(c) -> Column:
     This is the wide rule used to keep persons out of every output: it ignores
     the check letter, the entity label and the role.
     """
+    c = _col(c)
+    # Only values of at least 16 characters can qualify; the length test
+    # spares the regular expressions for almost every value.
     return F.coalesce(
-        F.upper(strip_space(c)).rlike(SIXTEEN_UPPER_ALNUM), F.lit(False)
+        (F.length(c) >= 16) & F.upper(strip_space(c)).rlike(SIXTEEN_UPPER_ALNUM), F.lit(False)
     )
 
 

@@ -15,7 +15,7 @@ from tenderlake import tables
 from tenderlake.functions import codes as C
 from tenderlake.functions import sqltext as S
 from tenderlake.functions import values as V
-from tenderlake.schemas import AUTHORITY_CODE_COLUMNS
+from tenderlake.schemas import AUTHORITY_CODE_COLUMNS, CONTRACT_COLUMNS, WINNER_COLUMNS
 
 
 def _long(rows: DataFrame, columns, value_name: str = "code") -> DataFrame:
@@ -220,14 +220,11 @@ FROM cig_rows GROUP BY 1
 
 def _personal_values(rows: DataFrame, table: str) -> DataFrame:
     columns = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.upper(C.strip_space(F.col(c))).alias("value"))
-        for c in columns
-    ])
-    hits = F.filter(entries, lambda e: F.coalesce(e["value"].rlike(C.SIXTEEN_UPPER_ALNUM), F.lit(False)))
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("raw")) for c in columns])
+    hits = F.filter(entries, lambda e: C.has_personal_shape(e["raw"]))
     return (
         rows.select(F.explode(hits).alias("h"))
-        .select(F.lit(table).alias("table"), "h.column", "h.value")
+        .select(F.lit(table).alias("table"), "h.column", F.upper(C.strip_space(F.col("h.raw"))).alias("value"))
     )
 
 
@@ -246,6 +243,15 @@ def privacy_audit(contracts: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+PRIVACY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", '{c}' AS "column", count(*)::BIGINT AS rows, count(DISTINCT v)::BIGINT AS distinct_values
+FROM (SELECT upper(regexp_replace("{c}", '^\\s+|\\s+$', '', 'g')) AS v FROM {t})
+WHERE regexp_full_match(v, '[A-Z0-9]{{16}}') HAVING count(*) > 0"""
+    for t, columns in (("cig_rows", CONTRACT_COLUMNS + ["src"]), ("winner_rows", WINNER_COLUMNS + ["src"]))
+    for c in columns
+)
+
+
 def run_validate_company_codes(spark: SparkSession, root: str) -> DataFrame:
     return validate_company_codes(tables.contract_rows(spark, root))
 
