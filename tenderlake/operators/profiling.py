@@ -241,16 +241,63 @@ def amount_profile(rows: DataFrame, columns=("importo_lotto", "importo_complessi
         F.count_if(v == 0).alias("zero"),
         F.count_if(v < 0).alias("negative"),
         F.count_if(v >= 1e9).alias("ge_1e9"),
-        F.percentile(v, [0.5, 0.9, 0.99]).alias("p"),
         F.max(v).alias("mx"),
     )
-    return stats.select(
+    quantiles = exact_percentiles(
+        long.select("column", v.alias("v")).filter(F.col("v").isNotNull()), "column", "v",
+        {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+    )
+    return stats.join(quantiles, "column", "left").select(
         "column", "nulls", "unparseable", "zero", "negative", "ge_1e9",
-        *[V.round_whole(F.col("p")[i]).alias(n) for i, n in enumerate(["p50", "p90", "p99"])],
+        *[V.round_whole(n).alias(n) for n in ["p50", "p90", "p99"]],
         V.round_whole("mx").alias("max"),
     )
 
 
+def exact_percentiles(values: DataFrame, group: str, value: str, percentiles: dict,
+                      partitions: int | None = None) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group, without a single-task buffer.
+
+    The value at position (n-1)*p in ascending order, interpolating between
+    neighbours. Values are first reduced to distinct (group, value, count)
+    rows, then range-partitioned on (group, value): each partition holds a
+    contiguous slice of the order. A table of partition sizes, bounded by
+    groups x partitions rows and broadcast, gives each partition its starting
+    rank; a running count inside each partition then locates the ranks needed.
+    No task ever holds more than its own range slice.
+    """
+    spark = values.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
+    ranged = counted.repartitionByRange(partitions, group, value).withColumn("__pid", F.spark_partition_id())
+    sizes = ranged.groupBy(group, "__pid").agg(F.sum("__c").alias("__size"))
+    before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        group, "__pid",
+        F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
+        F.sum("__size").over(Window.partitionBy(group)).alias("__n"),
+    )
+    running = Window.partitionBy(group, "__pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    located = ranged.join(F.broadcast(offsets), [group, "__pid"]).withColumn(
+        "__upto", F.col("__offset") + F.sum("__c").over(running)
+    ).withColumn("__from", F.col("__upto") - F.col("__c"))
+    aggs = []
+    for name, p in percentiles.items():
+        position = (F.col("__n") - 1) * F.lit(p)
+        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            hit = (F.col("__from") <= rank) & (rank < F.col("__upto"))
+            aggs.append(F.max(F.when(hit, F.col(value))).alias(f"{name}__{side}"))
+        aggs.append(F.max(position - F.floor(position)).alias(f"{name}__frac"))
+    picked = located.groupBy(group).agg(*aggs)
+    return picked.select(
+        group,
+        *[
+            (F.col(f"{n}__lo") + F.col(f"{n}__frac") * (F.col(f"{n}__hi") - F.col(f"{n}__lo"))).alias(n)
+            for n in percentiles
+        ],
+    )
+
+
 AMOUNT_PROFILE_SQL = """
 WITH m AS (SELECT * FROM cig_rows WHERE flag_prevalente = '1'),
 l AS (
