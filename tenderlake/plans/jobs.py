@@ -143,7 +143,9 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
     Everything is rebuilt from the inputs into a new folder
     ``<releases_dir>/release=<label>``; nothing from an earlier release is
     read or changed. The verification report is written before any rebuild
-    starts, and rejected archives are listed with their reasons.
+    starts, and rejected archives are listed with their reasons. The listing
+    of published tables is written last, as ``_release`` inside the folder,
+    so a release without it is incomplete.
     """
     label = label or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     out = os.path.join(releases_dir, f"release={label}")
@@ -178,7 +180,9 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
     ).unionByName(index.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("search_index").alias("table"), "rows", F.lit(os.path.join(out, "gold", "search_index")).alias("path")
     ))
-    return listing.unionByName(extra)
+    listing = listing.unionByName(extra)
+    listing.coalesce(1).write.mode("errorifexists").json(os.path.join(out, "_release"))
+    return spark.read.schema("table string, rows long, path string").json(os.path.join(out, "_release"))
 
 
 def run_profile_contracts(spark: SparkSession, root: str) -> DataFrame:
