@@ -36,17 +36,14 @@ def archive_table_stream(spark: SparkSession, folder: str, pattern: str = "archi
 
 def mirror_stream(spark: SparkSession, mirror_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Raw archives from the mirror as they land, paths relative to the mirror root."""
-    root = mirror_dir.rstrip("/") + "/"
     listing = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(mirror_dir)
     )
-    return listing.select(
-        F.substring_index(F.col("path"), root.split("://")[-1], -1).alias("path"),
-        F.col("modificationTime").alias("modification_time"), "length", "content",
-    )
+    return A.relative_listing(listing, mirror_dir)
 
 
 def _write_batch(bronze_dir: str, rejects_dir: str):
