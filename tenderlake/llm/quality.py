@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.llm.expressions import let, words_of
 from tenderlake.tables import read_table
 
-SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Words of a window whose repetition counts against a text.
 WINDOW = 8
@@ -42,11 +41,6 @@ RULES = [
 ]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column) -> Column:
     """How many words lie in windows of ``WINDOW`` words that occur twice or more in the text."""
 
@@ -85,10 +79,9 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     spellings = sorted({form for word in STOP_WORDS for form in (word, word.capitalize(), word.upper())})
-    words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     of_words = let(
-        words,
+        words_of(text),
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
