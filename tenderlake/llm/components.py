@@ -1,0 +1,38 @@
+"""Connected components of large graphs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderlake.tables import fresh_folder
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Rows written to the shared work folder and read again, so later steps don't repeat them."""
+    folder = fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of every node that has an edge.
+
+    Takes ``a`` and ``b`` (integers); returns ``node`` and ``component``, the smallest node that
+    can be reached. In each round every node takes the smallest of its neighbours and itself as
+    its new name, and edges between equal names vanish; the number of edges falls quickly, and
+    the names of all rounds, one after the other, lead to the smallest node. All steps are joins
+    and aggregations, so no task or driver holds a component. Loops and repeated edges do no harm.
+    """
+    edges = written(edges.where("a <> b").select("a", "b").distinct(), "edges")
+    found = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        names = both.groupBy("a").agg(F.least("a", F.min("b")).alias("name"))
+        names = written(names, "names")
+        found = found.join(names, F.col("component") == F.col("a"), "left").select(
+            "node", F.coalesce("name", "component").alias("component")
+        )
+        ends = edges.join(names, "a").select(F.col("name").alias("new_a"), F.col("b").alias("a")).join(names, "a")
+        edges = written(ends.where("new_a <> name").select(F.col("new_a").alias("a"), F.col("name").alias("b")).distinct(), "edges")
+    return found
