@@ -182,6 +182,17 @@ def score_toxicity(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def drop_toxic(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+    """The rows whose ``text`` is not toxic, null texts included, with all their columns."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(lexicon)
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array([matcher.score(text) < TOXIC_FROM for text in texts_of(batch)], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def learn_from_tables(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     """A lexicon from the labelled documents outside the fold held out."""
     training = labels.where((fold_of("doc_id", 4) != 2) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
