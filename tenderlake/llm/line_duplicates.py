@@ -58,29 +58,27 @@ def tokens_of(line: Column, levels: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(words_of(line), number)))
 
 
-def meeting_lines(lines: DataFrame, levels: Column) -> DataFrame:
-    """Prefix tokens that several different token sets share, with each set's first line.
+def meeting_lines(lines: DataFrame, firsts: DataFrame, levels: Column) -> DataFrame:
+    """Prefix tokens that several different token sets share.
 
-    Returns ``token``, ``set_key``, ``at``, ``n`` (tokens of the line), ``place`` (of the token)
-    and ``head``, the same of the earliest set with this token.
+    Returns ``token`` (hashed to an integer: the rare clash only adds a comparison), ``set_key``,
+    ``at`` (the set's first line), ``n`` (its tokens), ``place`` (of the token) and ``head``, the
+    same of the earliest set with this token. Copies of a line are put together before the
+    shuffle.
     """
-    tokens = lines.select("at", tokens_of(F.col("line"), levels).alias("tokens"))
+    tokens = lines.select(tokens_of(F.col("line"), levels).alias("tokens"))
     prefixes = tokens.select(
-        "at",
         F.xxhash64("tokens").alias("set_key"),
         F.size("tokens").alias("n"),
         F.posexplode(F.slice("tokens", 1, F.size("tokens") - F.ceil(F.size("tokens") * 0.75).cast("int") + 1)).alias(
             "place", "token"
         ),
     )
-    sets = prefixes.groupBy("token", "set_key", "n", "place").agg(F.min("at").alias("at"))
+    sets = prefixes.select(F.hash("token").alias("token"), "set_key", "n", "place").distinct()
     same_token = Window.partitionBy("token")
-    return sets.withColumns(
-        {
-            "sets": F.count("*").over(same_token),
-            "head": F.min(F.struct("at", "set_key", "n", "place")).over(same_token),
-        }
-    ).where("sets > 1")
+    shared = sets.withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
+    placed = written(shared.join(firsts.select("set_key", F.col("first").alias("at")), "set_key"), "shared-tokens")
+    return placed.withColumn("head", F.min(F.struct("at", "set_key", "n", "place")).over(same_token))
 
 
 def could_match(one: Column | str, other: Column | str) -> Column:
@@ -117,7 +115,7 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
         lines.select("at", F.xxhash64(tokens_of(F.col("line"), levels)).alias("set_key")), "line-keys"
     )
     firsts = written(keyed.groupBy("set_key").agg(F.min("at").alias("first")), "first-lines")
-    meeting = written(meeting_lines(lines, levels), "meeting-lines")
+    meeting = written(meeting_lines(lines, firsts, levels), "meeting-lines")
 
     chosen = meeting.select("at").distinct()
     tokens = written(
