@@ -11,6 +11,7 @@ of one passage with one comparison each; only lines left over are compared with
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ from tenderlake.tables import read_table
 MIN_WORDS = 5
 #: Counters of word frequencies. Words share one where their hashes agree; this can only blur
 #: the order of tokens, not the result.
-COUNTERS = 1 << 14
+COUNTERS = 1 << 20
+#: The character of level 0.
+LEVEL_0 = 32
 #: Bits of a token below its frequency.
 TOKEN_BITS = 56
 
@@ -35,13 +38,13 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def word_levels(documents: DataFrame) -> Column:
-    """The binary logarithm of each counter's word count, as a constant array."""
+    """The binary logarithm of each counter's word count, as a constant with one character for each."""
     words = documents.select(F.explode(F.split("text", SPACE)).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count()
-    levels = ["0"] * COUNTERS
-    for row in counts.collect():  # at most COUNTERS rows
-        levels[row["counter"]] = str(row["count"].bit_length())
-    return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
+    held = counts.select(F.col("counter").cast("int"), F.ceil(F.log2("count")).cast("int").alias("level")).toArrow()
+    levels = np.full(COUNTERS, LEVEL_0, dtype=np.uint8)  # at most COUNTERS rows of 8 bytes were fetched
+    levels[held.column("counter").to_numpy()] += held.column("level").to_numpy().astype(np.uint8)
+    return F.lit(bytearray(levels.tobytes()))
 
 
 def tokens_of(line: Column, levels: Column) -> Column:
@@ -50,9 +53,10 @@ def tokens_of(line: Column, levels: Column) -> Column:
     def number(word: Column) -> Column:
         return let(
             F.xxhash64(word),
-            lambda h: F.shiftleft(F.get(levels, F.pmod(h, F.lit(COUNTERS)).cast("int")), TOKEN_BITS).bitwiseOR(
-                F.shiftrightunsigned(h, 64 - TOKEN_BITS)
-            ),
+            lambda h: F.shiftleft(
+                F.ascii(F.substr(levels, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long"),
+                TOKEN_BITS,
+            ).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS)),
         )
 
     return F.sort_array(F.array_distinct(F.transform(words_of(line), number)))
