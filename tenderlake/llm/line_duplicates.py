@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 An exact set-similarity join in native Spark operations. The tokens of a line are its distinct
-words, rarest first. Two lines whose Jaccard index is 0.75 or more must share a token among the
+shingles of five words, rarest first. Two lines whose Jaccard index is 0.75 or more must share a token among the
 first ``n - ceil(0.75 * n) + 1`` of both, so only lines that meet in such a rare token are
 compared. Lengths and places of the token rule out further pairs before whole lines are read.
 
@@ -19,10 +19,10 @@ from tenderlake.llm.components import written
 from tenderlake.llm.expressions import SPACE, let, words_of
 from tenderlake.tables import read_table
 
-#: Lines of fewer words are too short to tell and stay.
+#: Words of a shingle. Lines of fewer words are too short to tell and stay.
 MIN_WORDS = 5
-#: Counters of word frequencies. Words share one where their hashes agree; this can only blur
-#: the order of tokens, not the result.
+#: Counters of shingle frequencies. Shingles share one where their hashes agree; this can only
+#: blur the order of tokens, not the result.
 COUNTERS = 1 << 20
 #: The character of level 0.
 LEVEL_0 = 32
@@ -37,10 +37,22 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.where(long_enough).select(F.struct("doc_id", F.col("number").alias("line")).alias("at"), "line")
 
 
-def word_levels(documents: DataFrame) -> Column:
-    """The binary logarithm of each counter's word count, as a constant with one character for each."""
-    words = documents.select(F.explode(F.split("text", SPACE)).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count()
+def shingles_of(line: Column) -> Column:
+    """The hash of every five words in a row."""
+
+    def joined(hashes: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - MIN_WORDS),
+            lambda at: F.xxhash64(*[F.get(hashes, at + n) for n in range(MIN_WORDS)]),
+        )
+
+    return let(F.transform(words_of(line), lambda word: F.xxhash64(word)), joined)
+
+
+def frequency_levels(lines: DataFrame) -> Column:
+    """The binary logarithm of each counter's shingle count, as a constant with one character for each."""
+    hashes = lines.select(F.explode(shingles_of(F.col("line"))).alias("hash"))
+    counts = hashes.groupBy(F.pmod("hash", F.lit(COUNTERS)).alias("counter")).count()
     held = counts.select(F.col("counter").cast("int"), F.ceil(F.log2("count")).cast("int").alias("level")).toArrow()
     levels = np.full(COUNTERS, LEVEL_0, dtype=np.uint8)  # at most COUNTERS rows of 8 bytes were fetched
     levels[held.column("counter").to_numpy()] += held.column("level").to_numpy().astype(np.uint8)
@@ -48,37 +60,39 @@ def word_levels(documents: DataFrame) -> Column:
 
 
 def tokens_of(line: Column, levels: Column) -> Column:
-    """The distinct words of a line as numbers, rarest first."""
-
-    def number(word: Column) -> Column:
-        return let(
-            F.xxhash64(word),
-            lambda h: F.shiftleft(
-                F.ascii(F.substr(levels, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long"),
-                TOKEN_BITS,
-            ).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS)),
-        )
+    """The distinct shingles of a line as numbers, rarest first."""
 
-    return F.sort_array(F.array_distinct(F.transform(words_of(line), number)))
+    def number(h: Column) -> Column:
+        level = F.ascii(F.substr(levels, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS))
 
+    return F.sort_array(F.array_distinct(F.transform(shingles_of(line), number)))
 
-def meeting_lines(lines: DataFrame, firsts: DataFrame, levels: Column) -> DataFrame:
-    """Prefix tokens that several different token sets share.
 
-    Returns ``token`` (hashed to an integer: the rare clash only adds a comparison), ``set_key``,
-    ``at`` (the set's first line), ``n`` (its tokens), ``place`` (of the token) and ``head``, the
-    same of the earliest set with this token. Copies of a line are put together before the
-    shuffle.
+def prefixes_of(lines: DataFrame, levels: Column) -> DataFrame:
+    """``at``, ``set_key``, ``n`` and ``prefix`` of every line.
+
+    The prefix has the tokens of which a line must share one with each like it, hashed to
+    integers: the rare clash only adds a comparison.
     """
-    tokens = lines.select(tokens_of(F.col("line"), levels).alias("tokens"))
-    prefixes = tokens.select(
+    tokens = lines.select("at", F.explode(F.array(tokens_of(F.col("line"), levels))).alias("tokens"))
+    prefix = F.slice("tokens", 1, F.size("tokens") - F.ceil(F.size("tokens") * 0.75).cast("int") + 1)
+    return tokens.select(
+        "at",
         F.xxhash64("tokens").alias("set_key"),
         F.size("tokens").alias("n"),
-        F.posexplode(F.slice("tokens", 1, F.size("tokens") - F.ceil(F.size("tokens") * 0.75).cast("int") + 1)).alias(
-            "place", "token"
-        ),
+        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
     )
-    sets = prefixes.select(F.hash("token").alias("token"), "set_key", "n", "place").distinct()
+
+
+def meeting_lines(prefixes: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Prefix tokens that several different token sets share.
+
+    Returns ``token``, ``set_key``, ``at`` (the set's first line), ``n`` (its tokens), ``place``
+    (of the token) and ``head``, the same of the earliest set with this token. Copies of a line
+    are put together before the shuffle.
+    """
+    sets = prefixes.select("set_key", "n", F.posexplode("prefix").alias("place", "token")).distinct()
     same_token = Window.partitionBy("token")
     shared = sets.withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
     placed = written(shared.join(firsts.select("set_key", F.col("first").alias("at")), "set_key"), "shared-tokens")
@@ -113,13 +127,11 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
     never count, nor do null and empty texts. Equal rows with one id count as one document; other
     columns are ignored; an empty table gives an empty one.
     """
-    levels = word_levels(documents)
     lines = lines_of(documents)
-    keyed = written(
-        lines.select("at", F.xxhash64(tokens_of(F.col("line"), levels)).alias("set_key")), "line-keys"
-    )
+    levels = frequency_levels(lines)
+    keyed = written(prefixes_of(lines, levels), "line-prefixes")
     firsts = written(keyed.groupBy("set_key").agg(F.min("at").alias("first")), "first-lines")
-    meeting = written(meeting_lines(lines, firsts, levels), "meeting-lines")
+    meeting = written(meeting_lines(keyed, firsts), "meeting-lines")
 
     chosen = meeting.select("at").distinct()
     tokens = written(
@@ -145,7 +157,7 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
         .groupBy("set_key")
         .agg(F.min("match").alias("match"))
     )
-    found = keyed.distinct().join(firsts.join(matches, "set_key", "left"), "set_key")
+    found = keyed.select("at", "set_key").distinct().join(firsts.join(matches, "set_key", "left"), "set_key")
     source = F.coalesce("match", "first")
     return found.where(source < F.col("at")).select(
         "at.doc_id", "at.line", source["doc_id"].alias("earlier_doc_id"), source["line"].alias("earlier_line")

@@ -76,9 +76,8 @@ def expected_lines(texts) -> set:
     seen, found = [], set()
     for doc_id in sorted(texts):
         for number, line in enumerate((texts[doc_id] or "").split("\n")):
-            words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            if len(words) >= 5:
-                own = set(words)
+            own = shingles(line, lower=False)
+            if len(line.split()) >= 5:
                 if any(7 * len(own & other) >= 3 * (len(own) + len(other)) for other in seen):
                     found.add((doc_id, number))
                 seen.append(own)
