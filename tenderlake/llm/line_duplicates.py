@@ -23,7 +23,7 @@ from tenderlake.tables import read_table
 MIN_WORDS = 5
 #: Counters of shingle frequencies. Shingles share one where their hashes agree; this can only
 #: blur the order of tokens, not the result.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 #: The character of level 0.
 LEVEL_0 = 32
 #: Bits of a token below its frequency.
