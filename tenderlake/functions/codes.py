@@ -90,10 +90,10 @@ def has_personal_shape(c) -> Column:
     the check letter, the entity label and the role.
     """
     c = _col(c)
-    # Only values of at least 16 characters can qualify; the length test
-    # spares the regular expressions for almost every value.
+    # Upper-casing makes at most three characters of one, so shorter values
+    # cannot qualify; the length test spares them the regular expressions.
     return F.coalesce(
-        (F.length(c) >= 16) & F.upper(strip_space(c)).rlike(SIXTEEN_UPPER_ALNUM), F.lit(False)
+        (F.length(c) >= 6) & F.upper(strip_space(c)).rlike(SIXTEEN_UPPER_ALNUM), F.lit(False)
     )
 
 

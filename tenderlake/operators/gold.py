@@ -190,21 +190,6 @@ def peer_indicator(lots: DataFrame) -> DataFrame:
     )
 
 
-def link_on_code(left: DataFrame, right: DataFrame, left_key, right_key: str, valid=None,
-                 how: str = "left") -> DataFrame:
-    """Equi-join on a validated code, keeping unmatched left rows.
-
-    Left rows whose key fails ``valid`` get a null key, so they can never
-    match: entities join on validated codes, never on names or raw text.
-    """
-    lk = F.col(left_key) if isinstance(left_key, str) else left_key
-    if valid is not None:
-        lk = F.when(valid(lk), lk)
-    return left.withColumn("__link", lk).join(
-        right.withColumnRenamed(right_key, "__link"), "__link", how
-    ).withColumnRenamed("__link", right_key)
-
-
 def link_lots_winners(lots: DataFrame, winners: DataFrame) -> DataFrame:
     """Winners attached to current lots; a winner code is used only when it validates.
 
@@ -218,53 +203,29 @@ def link_lots_winners(lots: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-# A programme reference: a letter, the owner's 11-digit tax code, a year and a
-# progressive number.
-PROGRAMME_REFERENCE = r"\A[A-Z][0-9]{11}[0-9]{4}[0-9]{5,6}\z"
-
+PROJECT_CODE = r"\A[A-Z][0-9]{2}[A-Z][0-9]{11}\z"
 
-def programme_owner(ref) -> F.Column:
-    r = F.col(ref) if isinstance(ref, str) else ref
-    return F.substring(r, 2, 11)
 
-
-def valid_programme(ref) -> F.Column:
-    """The reference has the published layout; its owner code is reported, not required to pass."""
-    r = F.col(ref) if isinstance(ref, str) else ref
-    return F.coalesce(r.rlike(PROGRAMME_REFERENCE), F.lit(False))
-
-
-def programme_records(lots: DataFrame) -> DataFrame:
-    """Programme (project) records: lots, value and recovery-fund lots per validated reference."""
-    refs = lots.filter(valid_programme("cui_programma"))
-    return refs.groupBy(F.col("cui_programma").alias("programme")).agg(
-        F.first(programme_owner(F.col("cui_programma"))).alias("owner_code"),
-        C.is_company_code(F.first(programme_owner(F.col("cui_programma")))).alias("owner_code_valid"),
-        F.substring(F.first("cui_programma"), 13, 4).cast("int").alias("programme_year"),
-        F.count(F.lit(1)).alias("programme_lots"),
-        F.sum("importo_lotto").cast("decimal(20,2)").alias("programme_value"),
-        F.count_if(F.col("flag_pnrr_pnc") == "1").alias("fund_lots"),
-    )
+def with_project_code(rows: DataFrame) -> DataFrame:
+    """``cup`` without white space around it and in upper case; null unless it is a project code."""
+    code = F.upper(C.strip_space("cup"))
+    return rows.withColumn("cup", F.when(code.rlike(PROJECT_CODE), code))
 
 
-def link_funds(lots: DataFrame, programmes: DataFrame) -> DataFrame:
-    """Contracts linked to programme and recovery-fund records on validated references.
+def link_funds(lots: DataFrame, projects: DataFrame, register: DataFrame) -> DataFrame:
+    """Current lots with their investment projects and each project's records in the register.
 
-    Every lot is kept; a lot whose programme reference does not validate gets
-    no link. ``owner_is_authority`` tells whether the programme's owner code
-    is the lot's contracting authority.
+    One row per lot, project and record; lots without a project and projects
+    without a record keep a row. Projects meet their records first, so no join
+    sees a null key and lots without a project need no partition of their own.
     """
-    base = lots.select(
-        "cig", "cui_programma", "cf_amministrazione_appaltante", "importo_lotto",
-        F.coalesce(F.col("flag_pnrr_pnc") == "1", F.lit(False)).alias("recovery_fund"),
+    codes = with_project_code(projects).filter("cup IS NOT NULL").select("cig", "cup").distinct()
+    records = with_project_code(register).filter("cup IS NOT NULL").distinct().select(
+        "cup", "id_programma", "fondo", L.typed("importo_lotto", F.col("importo_finanziato")).alias("importo_finanziato"),
+        F.lit(True).alias("linked"),
     )
-    linked = link_on_code(base, programmes, "cui_programma", "programme", valid=valid_programme)
-    return linked.select(
-        "cig", "cui_programma", "programme", F.col("programme").isNotNull().alias("linked"),
-        "owner_code", "owner_code_valid", "programme_year", "programme_lots", "programme_value", "fund_lots",
-        F.coalesce(F.col("owner_code") == F.col("cf_amministrazione_appaltante"), F.lit(False))
-        .alias("owner_is_authority"),
-        "recovery_fund", "importo_lotto",
+    return lots.select("cig").join(codes.join(records, "cup", "left"), "cig", "left").select(
+        "cig", "cup", "id_programma", "fondo", "importo_finanziato", F.coalesce("linked", F.lit(False)).alias("linked")
     )
 
 
@@ -362,4 +323,4 @@ def run_link_lots_winners(spark: SparkSession, root: str) -> DataFrame:
 
 def run_link_funds(spark: SparkSession, root: str) -> DataFrame:
     lots = L.merged_lots(tables.contract_rows(spark, root))
-    return link_funds(lots, programme_records(lots))
+    return link_funds(lots, tables.read_table(spark, root, "cup_rows"), tables.read_table(spark, root, "fund_projects"))

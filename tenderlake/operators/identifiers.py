@@ -188,6 +188,24 @@ FROM winner_rows
 """
 
 
+# Columns of contract rows that can hold a person's tax code, in lower case.
+CONTRACT_CODE_COLUMNS = ("cf_amministrazione_appaltante", "cf_sa_delegante", "cf_sa_delegata")
+WINNER_CODE_COLUMNS = ("codice_fiscale", "company_code", "recipient")
+
+
+def without_personal_codes(rows: DataFrame, columns=CONTRACT_CODE_COLUMNS + WINNER_CODE_COLUMNS) -> DataFrame:
+    """Rows fit to publish: personal codes in the given columns become null.
+
+    ``codes_removed`` counts them per row. Columns that the rows lack are passed over.
+    """
+    held = [name for name in rows.columns if name.lower() in columns]
+    removed = F.lit(0)
+    for name in held:
+        removed = removed + C.has_personal_shape(name).cast("int")
+    counted = rows.withColumn("codes_removed", removed)
+    return counted.withColumns({name: F.when(~C.has_personal_shape(name), F.col(name)) for name in held})
+
+
 def with_authority_key(rows: DataFrame, cf="cf_amministrazione_appaltante", ausa="codice_ausa",
                        name="authority_key") -> DataFrame:
     return rows.withColumn(name, C.authority_key(cf, ausa))

@@ -25,7 +25,7 @@ LABEL_PREFIXES = ("tipo_", "modalita_", "motivo_", "strumento_", "funzioni_", "i
 UNCHANGED_COLUMNS = {"cig", "src"}
 
 
-def _typed(name: str, raw: Column) -> Column:
+def typed(name: str, raw: Column) -> Column:
     """Bronze value of one column from its raw text, by the column's name."""
     if name in UNCHANGED_COLUMNS:
         return raw
@@ -56,7 +56,7 @@ def to_bronze(rows: DataFrame) -> DataFrame:
     flag a boolean; codes lose a trailing '.0'; the category code keeps its
     first 8 digits; labels are upper-cased. One projection, fully code-generated.
     """
-    return rows.select(*[_typed(f.name.lower(), F.col(f"`{f.name}`")).alias(f.name.lower()) for f in rows.schema.fields])
+    return rows.select(*[typed(f.name.lower(), F.col(f"`{f.name}`")).alias(f.name.lower()) for f in rows.schema.fields])
 
 
 def bronze_main_rows(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def main_rows(rows: DataFrame) -> DataFrame:
     Lots are then counted and summed once per file. Rows are not
     deduplicated across or within files.
     """
-    return rows.filter(is_main())
+    return rows.filter(F.col("flag_prevalente") == MAIN_FLAG)  # in this plain form it reaches the Parquet scan
 
 
 MAIN_ROWS_SQL = """
@@ -269,7 +269,10 @@ def exact_percentiles(values: DataFrame, group: str, value: str, percentiles: di
     spark = values.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    ranged = counted.repartitionByRange(partitions, group, value).withColumn("__pid", F.spark_partition_id())
+    # Written once: a second shuffle could draw other boundaries than the first.
+    folder = tables.fresh_folder(spark, "ranged-values")
+    counted.repartitionByRange(partitions, group, value).withColumn("__pid", F.spark_partition_id()).write.parquet(folder)
+    ranged = spark.read.parquet(folder)
     sizes = ranged.groupBy(group, "__pid").agg(F.sum("__c").alias("__size"))
     before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

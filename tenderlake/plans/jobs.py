@@ -39,26 +39,6 @@ def _write_all(spark: SparkSession, outputs: dict, out_dir: str) -> DataFrame:
     return listing
 
 
-def contract_profile_reports(rows: DataFrame, delta: str = Vs.DEFAULT_DELTA) -> dict:
-    """Every contract profiling report, by name (lazy plans over the raw rows)."""
-    return {
-        "file_overview": P.file_overview(rows),
-        "format_checks": P.format_checks(rows),
-        "null_rates": P.null_rates(rows),
-        "value_frequencies": P.value_frequencies(rows),
-        "amount_profile": P.amount_profile(rows),
-        "main_row_audit": P.main_row_audit(rows),
-        "cpv_profile": P.cpv_profile(rows),
-        "authority_code_kinds": I.authority_code_kinds(rows),
-        "validate_company_codes": I.validate_company_codes(rows),
-        "delta_years": Vs.delta_years(rows, delta),
-        "field_diff": Vs.field_diff(rows, delta),
-        "outcome_transitions": Vs.outcome_transitions(rows, delta),
-        "change_kinds": Vs.change_kinds(rows, delta),
-        "delta_overlap": Vs.delta_overlap(rows),
-    }
-
-
 def profile_contracts(spark: SparkSession, rows: DataFrame, out_dir: str,
                       delta: str = Vs.DEFAULT_DELTA) -> DataFrame:
     """The contract profiling job: formats, nulls, categories, amounts, codes, delta comparison.
@@ -136,27 +116,42 @@ def build_silver(spark: SparkSession, rows: DataFrame, winners: DataFrame, out_d
     return listing
 
 
-def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame, rows: DataFrame,
-                  winners: DataFrame, releases_dir: str, label: str | None = None) -> DataFrame:
+def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame, releases_dir: str,
+                  label: str | None = None) -> DataFrame:
     """Stateless release: verify the mirror, rebuild every layer, report quality, publish.
 
-    Everything is rebuilt from the inputs into a new folder
-    ``<releases_dir>/release=<label>``; nothing from an earlier release is
-    read or changed. The verification report is written before any rebuild
-    starts, and rejected archives are listed with their reasons. The listing
+    Everything is rebuilt into a new folder ``<releases_dir>/release=<label>``
+    from the raw archives that agree with the manifest; nothing from an
+    earlier release is read or changed. The verification report, which names
+    the files left out, is written before any rebuild starts, and rejected
+    archives are listed with their reasons. Raw and typed rows stay in the
+    work folder: what is published holds no personal code. The listing
     of published tables is written last, as ``_release`` inside the folder,
     so a release without it is incomplete.
     """
     label = label or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     out = os.path.join(releases_dir, f"release={label}")
-    listing = _write_all(spark, {
-        "verification": M.verify_mirror(manifest, archives),
-        "rejected_archives": A.rejected_records(
-            A.archive_records(archives, A.CONTRACT_COLUMNS, A.CONTRACT_PREFIXES)
-        ).unionByName(A.rejected_records(A.archive_records(archives, A.WINNER_COLUMNS, A.WINNER_PREFIXES))),
-    }, os.path.join(out, "checks"))
-    listing = listing.unionByName(build_silver(spark, rows, winners, os.path.join(out, "silver")))
-    lots = spark.read.parquet(os.path.join(out, "silver", "lots"))
+    checks = os.path.join(out, "checks")
+    listing = _write_all(spark, {"verification": M.verify_mirror(manifest, archives)}, checks)
+    verified = spark.read.parquet(os.path.join(checks, "verification")).filter("status = 'ok'").select("path")
+    intact = archives.join(verified, "path", "left_semi")
+    work = tables.fresh_folder(spark, "release")
+    records = {}
+    for name, columns, prefixes in (
+        ("contracts", A.CONTRACT_COLUMNS, A.CONTRACT_PREFIXES), ("winners", A.WINNER_COLUMNS, A.WINNER_PREFIXES),
+    ):  # each archive is parsed once, for its rows and its rejects
+        A.archive_records(intact, columns, prefixes).write.parquet(os.path.join(work, name))
+        records[name] = spark.read.parquet(os.path.join(work, name))
+    rejected = A.rejected_records(records["contracts"]).unionByName(A.rejected_records(records["winners"]))
+    listing = listing.unionByName(_write_all(spark, {"rejected_archives": rejected}, checks))
+    rows = A.good_records(records["contracts"], A.CONTRACT_COLUMNS).filter(F.col("cig").isNotNull())
+    winners = A.good_records(records["winners"], A.WINNER_COLUMNS)
+    build_silver(spark, rows, winners, os.path.join(work, "silver"))
+    listing = listing.unionByName(_write_all(spark, {
+        name: I.without_personal_codes(spark.read.parquet(os.path.join(work, "silver", name)))
+        for name in ("lots", "cpv_bridge", "authority_entities", "company_entities", "recipients")
+    }, os.path.join(out, "silver")))
+    lots = spark.read.parquet(os.path.join(work, "silver", "lots"))
     flagged = L.plausibility_flags(lots).withColumn("flagged", F.col("big_direct_award") | F.col("above_tender"))
     entities = spark.read.parquet(os.path.join(out, "silver", "company_entities"))
     company = G.company_totals(flagged, winners)
@@ -206,6 +201,5 @@ def run_build_silver(spark: SparkSession, root: str) -> DataFrame:
 def run_release_build(spark: SparkSession, root: str) -> DataFrame:
     return release_build(
         spark, tables.read_table(spark, root, "archives"), tables.read_table(spark, root, "manifest"),
-        tables.contract_rows(spark, root), tables.winner_rows(spark, root),
         tables.fresh_folder(spark, "releases"),
     )

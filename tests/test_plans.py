@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tenderlake.functions import codes as C
 from tenderlake.operators import profiling as P
 from tenderlake.operators import versions as Vs
 from tenderlake.plans import jobs as J
+from tenderlake.sources import archives as A
 
 
 def same_rows(a, b):
@@ -37,19 +39,35 @@ def test_release_publishes_no_personal_code(spark, data_dir, tmp_path):
     def read(name):
         return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
-    listing = J.release_build(
-        spark, read("archives"), read("manifest"), read("cig_rows"), read("winner_rows"),
-        str(tmp_path / "releases"), label="test",
-    )
+    listing = J.release_build(spark, read("archives"), read("manifest"), str(tmp_path / "releases"), label="test")
     tables = {r.table: r.path for r in listing.collect()}
     assert {"lots", "authority_totals", "company_totals", "search_index", "regional", "quality_report"} <= set(tables)
-    assert os.path.isdir(str(tmp_path / "releases" / "release=test" / "_release"))
-    gold = ["authority_totals", "municipality_totals", "company_totals", "top_companies", "peer_indicator"]
-    for name in gold:
-        df = spark.read.parquet(tables[name])
-        keys = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        for k in keys:
-            leaked = df.filter(C.has_personal_shape(k) & (F.col(k) != "PERSONS")).count()
-            assert leaked == 0, (name, k)
+    release = tmp_path / "releases" / "release=test"
+    assert (release / "_release").is_dir()
+    folders = {os.path.dirname(f) for f in glob.glob(str(release / "**" / "*.parquet"), recursive=True)}
+    assert any("region=" in folder for folder in folders)
+    codes = ("cf_", "codice_fiscale", "key", "company_code", "code", "recipient")
+    for folder in folders:
+        df = spark.read.parquet(folder)
+        leaks = []
+        for name in [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]:
+            # Free texts may by chance be one word of 16 letters; a valid personal code may stand nowhere.
+            personal = C.has_personal_shape(name) if name.lower().startswith(codes) else C.is_personal_code(name)
+            leaks.append(F.count_if(personal & (F.col(name) != "PERSONS")).alias(name))
+        found = df.agg(*leaks).first().asDict() if leaks else {}
+        assert not any(found.values()), (folder, found)
     index = spark.read.json(tables["search_index"])
     assert index.filter(C.has_personal_shape("key")).count() == 0
+
+
+def test_release_leaves_out_files_that_fail_verification(spark, data_dir, tmp_path):
+    def read(name):
+        return spark.read.parquet(os.path.join(data_dir, "odd", f"{name}.parquet"))
+
+    listing = J.release_build(spark, read("archives"), read("manifest"), str(tmp_path), label="first")
+    paths = {r.table: r.path for r in listing.collect()}
+    intact = [r.path for r in spark.read.parquet(paths["verification"]).filter("status = 'ok'").collect()]
+    expected = A.read_contract_archives(read("archives").filter(F.col("path").isin(intact)))
+    expected = expected.filter("cig IS NOT NULL AND flag_prevalente = '1'").select("cig").distinct()
+    lots = spark.read.parquet(paths["lots"]).select("cig")
+    assert lots.exceptAll(expected).count() == expected.exceptAll(lots).count() == 0
