@@ -23,11 +23,12 @@ from tenderlake.tables import read_table
 MIN_WORDS = 5
 #: Counters of shingle frequencies. Shingles share one where their hashes agree; this can only
 #: blur the order of tokens, not the result.
-COUNTERS = 1 << 18
-#: The character of level 0.
-LEVEL_0 = 32
+COUNTERS = 1 << 16
 #: Bits of a token below its frequency.
 TOKEN_BITS = 56
+#: Bits of a filter that goes to all tasks: at most 2**19 rows of 64 bits. The more keys share a
+#: bit, the more rows pass; none that is wanted is lost.
+FILTER_BITS = 1 << 25
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -37,6 +38,10 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.where(long_enough).select(F.struct("doc_id", F.col("number").alias("line")).alias("at"), "line")
 
 
+def word_hashes(line: Column) -> Column:
+    return F.transform(words_of(line), lambda word: F.xxhash64(word))
+
+
 def shingles_of(line: Column) -> Column:
     """The hash of every five words in a row."""
 
@@ -46,29 +51,42 @@ def shingles_of(line: Column) -> Column:
             lambda at: F.xxhash64(*[F.get(hashes, at + n) for n in range(MIN_WORDS)]),
         )
 
-    return let(F.transform(words_of(line), lambda word: F.xxhash64(word)), joined)
+    return let(word_hashes(line), joined)
 
 
 def frequency_levels(lines: DataFrame) -> Column:
-    """The binary logarithm of each counter's shingle count, as a constant with one character for each."""
-    hashes = lines.select(F.explode(shingles_of(F.col("line"))).alias("hash"))
-    counts = hashes.groupBy(F.pmod("hash", F.lit(COUNTERS)).alias("counter")).count()
-    held = counts.select(F.col("counter").cast("int"), F.ceil(F.log2("count")).cast("int").alias("level")).toArrow()
-    levels = np.full(COUNTERS, LEVEL_0, dtype=np.uint8)  # at most COUNTERS rows of 8 bytes were fetched
-    levels[held.column("counter").to_numpy()] += held.column("level").to_numpy().astype(np.uint8)
-    return F.lit(bytearray(levels.tobytes()))
+    """The binary logarithm of each counter's shingle count, as a constant array."""
+    hashes = lines.select(word_hashes(F.col("line")).alias("w0"))
+    following = [F.slice("w0", n + 1, F.size("w0")).alias(f"w{n}") for n in range(1, MIN_WORDS)]
+    shingles = hashes.select(F.inline(F.arrays_zip("w0", *following))).where(f"w{MIN_WORDS - 1} is not null")
+    counter = F.xxhash64(*shingles.columns).bitwiseAND(F.lit(COUNTERS - 1))
+    counts = shingles.groupBy(counter.alias("counter")).count()
+    held = counts.select("counter", F.ceil(F.log2("count")).alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, dtype=np.int64)  # at most COUNTERS rows were fetched
+    levels[held.column("counter").to_numpy()] = held.column("level").to_numpy()
+    return F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<bigint>")
 
 
 def tokens_of(line: Column, levels: Column) -> Column:
     """The distinct shingles of a line as numbers, rarest first."""
 
     def number(h: Column) -> Column:
-        level = F.ascii(F.substr(levels, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS))
+        level = F.get(levels, h.bitwiseAND(F.lit(COUNTERS - 1)).cast("int"))
+        return F.shiftleft(level, TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS))
 
     return F.sort_array(F.array_distinct(F.transform(shingles_of(line), number)))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others: a filter of fixed size, no shuffle of ``rows``."""
+    place = F.xxhash64(key).bitwiseAND(F.lit(FILTER_BITS - 1))
+    group = F.shiftright(place, 6).alias("bit_group")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    groups = wanted.select(group, bit.alias("bit")).groupBy("bit_group").agg(F.bit_or("bit").alias("bits"))
+    joined = rows.withColumn("bit_group", group).join(F.broadcast(groups), "bit_group")
+    return joined.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def prefixes_of(lines: DataFrame, levels: Column) -> DataFrame:
     """``at``, ``set_key``, ``n`` and ``prefix`` of every line.
 
@@ -89,10 +107,12 @@ def meeting_lines(prefixes: DataFrame, firsts: DataFrame) -> DataFrame:
     """Prefix tokens that several different token sets share.
 
     Returns ``token``, ``set_key``, ``at`` (the set's first line), ``n`` (its tokens), ``place``
-    (of the token) and ``head``, the same of the earliest set with this token. Copies of a line
-    are put together before the shuffle.
+    (of the token) and ``head``, the same of the earliest set with this token. Most tokens have a
+    single set; they are found by an aggregation and don't travel any further.
     """
-    sets = prefixes.select("set_key", "n", F.posexplode("prefix").alias("place", "token")).distinct()
+    held = prefixes.select("set_key", "n", F.posexplode("prefix").alias("place", "token"))
+    ends = held.groupBy("token").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
+    sets = likely_among(held, ends.where("least < most"), "token").distinct()
     same_token = Window.partitionBy("token")
     shared = sets.withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
     placed = written(shared.join(firsts.select("set_key", F.col("first").alias("at")), "set_key"), "shared-tokens")
@@ -106,17 +126,13 @@ def could_match(one: Column | str, other: Column | str) -> Column:
     return 7 * rest >= 3 * (n + m)  # with shared tokens s, the index is s / (n + m - s)
 
 
-def alike(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of pairs (``set_key``, ``earlier``), those with a Jaccard index of 0.75 or more."""
-    one = tokens.select("set_key", F.col("tokens").alias("own"))
-    other = tokens.select(F.col("set_key").alias("earlier"), F.col("tokens").alias("others"))
-    shared = F.size(F.array_intersect("own", "others"))
-    return (
-        pairs.join(one, "set_key")
-        .join(other, "earlier")
-        .where(7 * shared >= 3 * (F.size("own") + F.size("others")))
-        .select("set_key", "earlier")
-    )
+    one = texts.select("set_key", F.col("line").alias("own"))
+    other = texts.select(F.col("set_key").alias("earlier"), F.col("line").alias("others"))
+    sets = F.array(*[F.array_distinct(shingles_of(F.col(line))) for line in ("own", "others")])
+    enough = let(sets, lambda s: 7 * F.size(F.array_intersect(s[0], s[1])) >= 3 * (F.size(s[0]) + F.size(s[1])))
+    return pairs.join(one, "set_key").join(other, "earlier").where(enough).select("set_key", "earlier")
 
 
 def find_duplicate_lines(documents: DataFrame) -> DataFrame:
@@ -133,15 +149,12 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
     firsts = written(keyed.groupBy("set_key").agg(F.min("at").alias("first")), "first-lines")
     meeting = written(meeting_lines(keyed, firsts), "meeting-lines")
 
-    chosen = meeting.select("at").distinct()
-    tokens = written(
-        lines.join(chosen, "at").select(tokens_of(F.col("line"), levels).alias("tokens")).distinct()
-        .select(F.xxhash64("tokens").alias("set_key"), "tokens"),
-        "line-tokens",
-    )
+    chosen = meeting.select("at", "set_key").distinct()
+    texts = likely_among(lines, chosen, "at").join(chosen, "at").select("set_key", "line")
+    texts = written(texts.dropDuplicates(["set_key"]), "shared-lines")
 
     with_head = meeting.where((F.col("set_key") != F.col("head.set_key")) & could_match("", "head."))
-    heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), tokens)
+    heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), texts)
     settled = written(heads, "like-the-first")
 
     later = meeting.drop("head").join(settled, "set_key", "left_anti").alias("later")
@@ -149,7 +162,7 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
         (F.col("sooner.at") < F.col("later.at")) & could_match("later.", "sooner.")
     )
     others = alike(
-        pairs.select(F.col("later.set_key").alias("set_key"), F.col("sooner.set_key").alias("earlier")).distinct(), tokens
+        pairs.select(F.col("later.set_key").alias("set_key"), F.col("sooner.set_key").alias("earlier")).distinct(), texts
     )
     matches = (
         settled.unionByName(others)
@@ -157,11 +170,11 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
         .groupBy("set_key")
         .agg(F.min("match").alias("match"))
     )
-    found = keyed.select("at", "set_key").distinct().join(firsts.join(matches, "set_key", "left"), "set_key")
+    found = keyed.select("at", "set_key").join(firsts.join(matches, "set_key", "left"), "set_key")
     source = F.coalesce("match", "first")
     return found.where(source < F.col("at")).select(
         "at.doc_id", "at.line", source["doc_id"].alias("earlier_doc_id"), source["line"].alias("earlier_line")
-    )
+    ).distinct()
 
 
 def drop_duplicate_lines(documents: DataFrame) -> DataFrame:
