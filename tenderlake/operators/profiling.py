@@ -110,14 +110,25 @@ def file_overview(rows: DataFrame) -> DataFrame:
 
     Publication dates compare as text, whatever their form.
     """
-    return rows.groupBy(F.col("src").alias("file")).agg(*_overview_measures())
+    return _per_file(rows, _overview_measures()).select("file", *OVERVIEW_COLUMNS)
+
+
+def _per_file(rows: DataFrame, measures) -> DataFrame:
+    """The measures of each file and ``cigs``, its distinct lots.
+
+    Lots are counted on their own: beside other measures, Spark would shuffle a row of all of
+    them for each lot. The two results have one row per file.
+    """
+    file = F.col("src").alias("file")
+    lots = rows.groupBy(F.col("src").alias("lots_of")).agg(F.countDistinct("cig").alias("cigs"))
+    measured = rows.groupBy(file).agg(*measures)
+    return measured.join(lots, F.col("file").eqNullSafe(F.col("lots_of"))).drop("lots_of")
 
 
 def _overview_measures():
     flag = F.col("flag_prevalente")
     return [
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("cig").alias("cigs"),
         F.count_if(flag.isNotNull() & (flag != MAIN_FLAG)).alias("secondary_cpv_rows"),
         F.min("data_pubblicazione").alias("first_published"),
         F.max("data_pubblicazione").alias("last_published"),
@@ -411,16 +422,14 @@ CPV_COLUMNS = ["with_check", "bare", "sentinel", "other", "missing", "no_descrip
 
 
 def file_measures(rows: DataFrame, columns=None) -> DataFrame:
-    """Every per-file measure of four reports in one scan and one aggregation.
+    """Every per-file measure of four reports.
 
     The overview, format checks, category-code profile and null rates all
-    group by file; computing them together reads the raw rows once. The
+    group by file; computing them together reads the wide rows once. The
     result has one row per file and is small.
     """
     columns = list(columns or CONTRACT_COLUMNS)
-    return rows.groupBy(F.col("src").alias("file")).agg(
-        *_overview_measures(), *_format_measures(), *_cpv_measures(), *_null_measures(columns)
-    )
+    return _per_file(rows, [*_overview_measures(), *_format_measures(), *_cpv_measures(), *_null_measures(columns)])
 
 
 def file_reports(measures: DataFrame, columns=None) -> dict:

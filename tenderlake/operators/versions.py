@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import tables
 from tenderlake.functions import codes as C
+from tenderlake.functions.membership import likely_among
 from tenderlake.operators.profiling import main_rows
 from tenderlake.schemas import CONTRACT_COLUMNS
 
@@ -110,19 +111,22 @@ def delta_pairs(rows: DataFrame, delta: str = DEFAULT_DELTA, columns=None) -> Da
     pairs, identical rows are first collapsed with their count and each joined
     pair carries the weight ``w`` = product of the two counts. Both sides are
     hash-partitioned on the lot id once, and the collapse and the join reuse
-    that partitioning. The source filters reach the scan.
+    that partitioning. The source filters reach the scan, and rows of lots that
+    the delta doesn't have are left out before the shuffle.
     """
     columns = list(columns or CONTRACT_COLUMNS)
     mains = main_rows(rows)
 
-    def side(condition, prefix):
-        picked = mains.filter(condition).select(
+    def side(chosen, prefix):
+        picked = chosen.select(
             F.col("cig").alias("key"), *[F.col(c).alias(f"{prefix}{i}") for i, c in enumerate(columns)]
         )
         return picked.repartition("key").groupBy(picked.columns).agg(F.count(F.lit(1)).alias(f"n_{prefix}"))
 
-    d = side(F.col("src") == delta, "d")
-    m = side(F.col("src") != delta, "m")
+    changed = mains.filter(F.col("src") == delta)
+    others = mains.filter(F.col("src") != delta)
+    d = side(changed, "d")
+    m = side(likely_among(others, changed, "cig"), "m")
     return d.join(m, "key").withColumn("w", F.col("n_d") * F.col("n_m")).drop("n_d", "n_m")
 
 
