@@ -7,9 +7,25 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once in a Python worker. A longer single text is handled alone.
 SLICE_BYTES = 4 << 20
+#: Rows that Spark hands to a Python worker at once.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, sent to Python workers in batches of ``BATCH_ROWS`` at most.
+
+    An executor holds each batch several times over, so thousands of whole texts in one cost
+    hundreds of MB. The session's setting is lowered for that; a lower one stays.
+    """
+    settings = documents.sparkSession.conf
+    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_ROWS:
+        settings.set(BATCH_SETTING, str(BATCH_ROWS))
+    return documents
 
 
 def text_slices(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import text_slices, texts_of
+from tenderlake.llm.batches import in_small_batches, text_slices, texts_of
 from tenderlake.llm.vocabulary import Vocabulary, worker_encoder
 from tenderlake.tables import read_table
 
@@ -46,7 +46,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode_batches, f"doc_id {kind}, n_tokens long, ids binary")
+    return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(encode_batches, f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -68,7 +68,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
             )
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode_batches, f"{fields}, decoded string")
+    return encoded.transform(in_small_batches).mapInArrow(decode_batches, f"{fields}, decoded string")
 
 
 def run_encode_documents(spark: SparkSession, root: str) -> DataFrame:

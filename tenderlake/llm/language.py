@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import text_slices, texts_of
+from tenderlake.llm.batches import in_small_batches, text_slices, texts_of
 from tenderlake.llm.samples import bounded_sample, fold_of
 from tenderlake.tables import read_table
 
@@ -110,7 +110,7 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, list[float]]:
         )
 
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    parts = known.mapInArrow(bundle, "lang string, profile array<double>")
+    parts = known.transform(in_small_batches).mapInArrow(bundle, "lang string, profile array<double>")
     summed = parts.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     rows = summed.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("profile"))
     return {row["lang"]: [x["value"] for x in row["profile"]] for row in rows.collect()}
@@ -145,7 +145,7 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, list[float]])
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+    return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
 
 
 def run_identify_languages(spark: SparkSession, root: str) -> DataFrame:

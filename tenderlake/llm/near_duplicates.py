@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import text_slices
+from tenderlake.llm.batches import in_small_batches, text_slices
 from tenderlake.llm.components import connected_components, written
 from tenderlake.llm.shingles import HASHED_BYTES, set_key, shingle_sets
 from tenderlake.tables import read_table
@@ -64,7 +64,7 @@ def summarise(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "n_shingles", "set_key"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(hash_batches, "doc_id long, n_shingles long, set_key long")
+    return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(hash_batches, "doc_id long, n_shingles long, set_key long")
 
 
 def shared_hashes(documents: DataFrame, total: int) -> DataFrame:
@@ -126,7 +126,7 @@ def shared_hashes(documents: DataFrame, total: int) -> DataFrame:
             }
         )
 
-    blocks = documents.select("text").mapInArrow(
+    blocks = documents.select("text").transform(in_small_batches).mapInArrow(
         prefixes, "range int, hashes binary, owners binary, keys binary, sizes binary"
     )
     return blocks.groupBy("range").applyInArrow(count, "set_key long, n long, hash long, sets long")
@@ -180,7 +180,7 @@ def sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "hashes"]
             )
 
-    chosen = documents.select("doc_id", "text", place.alias("place")).mapInArrow(hash_batches, "node long, hashes binary")
+    chosen = documents.select("doc_id", "text", place.alias("place")).transform(in_small_batches).mapInArrow(hash_batches, "node long, hashes binary")
     return chosen.join(nodes, "node")
 
 

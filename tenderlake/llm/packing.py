@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import text_slices, texts_of
+from tenderlake.llm.batches import in_small_batches, text_slices, texts_of
 from tenderlake.llm.encoding import vocabulary_path
 from tenderlake.llm.vocabulary import Vocabulary, worker_encoder
 from tenderlake.tables import fresh_folder, read_table
@@ -185,7 +185,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return documents.select("doc_id", "text").mapInArrow(cut_batches, fields)
+    return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(cut_batches, fields)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

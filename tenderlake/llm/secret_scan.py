@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tenderlake.llm.batches import text_slices, texts_of
+from tenderlake.llm.batches import in_small_batches, text_slices, texts_of
 from tenderlake.tables import read_table
 
 #: Kinds in the order in which they are listed.
@@ -179,7 +179,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
         + [StructField(name, LongType()) for name in counts]
         + [StructField(name, StringType()) for name in ("base", "spans")]
     )
-    return documents.select("doc_id", "text").mapInArrow(scan_batches, schema)
+    return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(scan_batches, schema)
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return documents.mapInArrow(redact_batches, documents.schema)
+    return documents.transform(in_small_batches).mapInArrow(redact_batches, documents.schema)
 
 
 def run_scan_secrets(spark: SparkSession, root: str) -> DataFrame:

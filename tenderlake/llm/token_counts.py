@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import text_slices, texts_of
+from tenderlake.llm.batches import in_small_batches, text_slices, texts_of
 from tenderlake.llm.encoding import vocabulary_path
 from tenderlake.llm.vocabulary import Vocabulary, worker_encoder
 from tenderlake.tables import read_table
@@ -40,7 +40,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = CONTEXT_TOKE
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    counted = documents.select("doc_id", "text").mapInArrow(count_batches, f"doc_id {kind}, n_bytes long, n_tokens long")
+    counted = documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(count_batches, f"doc_id {kind}, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

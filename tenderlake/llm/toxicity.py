@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import text_slices, texts_of
+from tenderlake.llm.batches import in_small_batches, text_slices, texts_of
 from tenderlake.llm.samples import bounded_sample, fold_of
 from tenderlake.tables import read_table
 
@@ -83,7 +83,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         return {}
     rate = toxic_texts / (toxic_texts + clean_texts)
     counts = (
-        rows.mapInArrow(count, "entry string, clean long, toxic long")
+        rows.transform(in_small_batches).mapInArrow(count, "entry string, clean long, toxic long")
         .groupBy("entry")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(F.col("toxic") >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * toxic_texts))
@@ -120,7 +120,7 @@ def without_misleading(lexicon: dict[str, float], rows: DataFrame) -> dict[str,
 
     names = list(lexicon)
     misleading = (
-        rows.mapInArrow(strongest, "number int, toxic int")
+        rows.transform(in_small_batches).mapInArrow(strongest, "number int, toxic int")
         .where("number >= 0")
         .groupBy("number")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
@@ -178,7 +178,7 @@ def score_toxicity(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    scored = documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(score, f"doc_id {kind}, score double")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
@@ -190,7 +190,7 @@ def drop_toxic(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame:
         for batch in text_slices(batches):
             yield batch.filter(pa.array([matcher.score(text) < TOXIC_FROM for text in texts_of(batch)], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.transform(in_small_batches).mapInArrow(keep, documents.schema)
 
 
 def learn_from_tables(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
