@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 An exact set-similarity join in native Spark operations. The tokens of a line are its distinct
-shingles of five words, rarest first. Two lines whose Jaccard index is 0.75 or more must share a token among the
+words, rarest first. Two lines whose Jaccard index is 0.75 or more must share a token among the
 first ``n - ceil(0.75 * n) + 1`` of both, so only lines that meet in such a rare token are
 compared. Lengths and places of the token rule out further pairs before whole lines are read.
 
@@ -20,11 +20,13 @@ from tenderlake.llm.components import written
 from tenderlake.llm.expressions import SPACE, let, words_of
 from tenderlake.tables import read_table
 
-#: Words of a shingle. Lines of fewer words are too short to tell and stay.
+#: Lines of fewer words are too short to tell and stay.
 MIN_WORDS = 5
-#: Counters of shingle frequencies. Shingles share one where their hashes agree; this can only
-#: blur the order of tokens, not the result.
-COUNTERS = 1 << 16
+#: Counters of word frequencies. Words share one where their hashes agree; this can only blur
+#: the order of tokens, not the result.
+COUNTERS = 1 << 20
+#: The character of level 0.
+LEVEL_0 = 32
 #: Bits of a token below its frequency.
 TOKEN_BITS = 56
 
@@ -40,39 +42,25 @@ def word_hashes(line: Column) -> Column:
     return F.transform(words_of(line), lambda word: F.xxhash64(word))
 
 
-def shingles_of(line: Column) -> Column:
-    """The hash of every five words in a row."""
-
-    def joined(hashes: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.size(hashes) - MIN_WORDS),
-            lambda at: F.xxhash64(*[F.get(hashes, at + n) for n in range(MIN_WORDS)]),
-        )
-
-    return let(word_hashes(line), joined)
-
-
 def frequency_levels(lines: DataFrame) -> Column:
-    """The binary logarithm of each counter's shingle count, as a constant array."""
-    hashes = lines.select(word_hashes(F.col("line")).alias("w0"))
-    following = [F.slice("w0", n + 1, F.size("w0")).alias(f"w{n}") for n in range(1, MIN_WORDS)]
-    shingles = hashes.select(F.inline(F.arrays_zip("w0", *following))).where(f"w{MIN_WORDS - 1} is not null")
-    counter = F.xxhash64(*shingles.columns).bitwiseAND(F.lit(COUNTERS - 1))
-    counts = shingles.groupBy(counter.alias("counter")).count()
-    held = counts.select("counter", F.ceil(F.log2("count")).alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, dtype=np.int64)  # at most COUNTERS rows were fetched
-    levels[held.column("counter").to_numpy()] = held.column("level").to_numpy()
-    return F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<bigint>")
+    """The binary logarithm of each counter's word count, as a constant with one character for each."""
+    words = lines.select(F.explode(word_hashes(F.col("line"))).alias("hash"))
+    counts = words.groupBy(F.col("hash").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count()
+    held = counts.select(F.col("counter").cast("int"), F.ceil(F.log2("count")).cast("int").alias("level")).toArrow()
+    levels = np.full(COUNTERS, LEVEL_0, dtype=np.uint8)  # at most COUNTERS rows of 8 bytes were fetched
+    levels[held.column("counter").to_numpy()] += held.column("level").to_numpy().astype(np.uint8)
+    return F.lit(bytearray(levels.tobytes()))
 
 
 def tokens_of(line: Column, levels: Column) -> Column:
-    """The distinct shingles of a line as numbers, rarest first."""
+    """The distinct words of a line as numbers, rarest first."""
 
     def number(h: Column) -> Column:
-        level = F.get(levels, h.bitwiseAND(F.lit(COUNTERS - 1)).cast("int"))
+        place = h.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1
+        level = F.ascii(F.substr(levels, place, F.lit(1)).cast("string")).cast("long")
         return F.shiftleft(level, TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS))
 
-    return F.sort_array(F.array_distinct(F.transform(shingles_of(line), number)))
+    return F.sort_array(F.array_distinct(F.transform(word_hashes(line), number)))
 
 
 def prefixes_of(lines: DataFrame, levels: Column) -> DataFrame:
@@ -118,7 +106,7 @@ def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of pairs (``set_key``, ``earlier``), those with a Jaccard index of 0.75 or more."""
     one = texts.select("set_key", F.col("line").alias("own"))
     other = texts.select(F.col("set_key").alias("earlier"), F.col("line").alias("others"))
-    sets = F.array(*[F.array_distinct(shingles_of(F.col(line))) for line in ("own", "others")])
+    sets = F.array(*[F.array_distinct(word_hashes(F.col(line))) for line in ("own", "others")])
     enough = let(sets, lambda s: 7 * F.size(F.array_intersect(s[0], s[1])) >= 3 * (F.size(s[0]) + F.size(s[1])))
     return pairs.join(one, "set_key").join(other, "earlier").where(enough).select("set_key", "earlier")
 

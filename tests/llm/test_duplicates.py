@@ -76,8 +76,9 @@ def expected_lines(texts) -> set:
     seen, found = [], set()
     for doc_id in sorted(texts):
         for number, line in enumerate((texts[doc_id] or "").split("\n")):
-            own = shingles(line, lower=False)
-            if len(line.split()) >= 5:
+            words = re.findall(r"[^\x20\x09-\x0D]+", line)
+            if len(words) >= 5:
+                own = set(words)
                 if any(7 * len(own & other) >= 3 * (len(own) + len(other)) for other in seen):
                     found.add((doc_id, number))
                 seen.append(own)
@@ -102,6 +103,13 @@ def test_duplicate_lines(documents, texts, no_documents):
     assert find_duplicate_lines(no_documents).count() == 0
 
 
+def test_a_line_with_one_changed_word_is_a_duplicate(spark):
+    words = [f"w{i}" for i in range(20)]
+    lines = [" ".join(words), " ".join([*words[:10], "new", *words[11:]])]
+    found = find_duplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert [tuple(row) for row in found.collect()] == [(1, 0, 0, 0)]
+
+
 def test_fingerprints_estimate_likeness(documents, texts, no_documents):
     rows = {row["doc_id"]: row for row in compare_with_edits(documents.dropDuplicates(["doc_id"])).collect()}
     order = sorted(texts, reverse=True)
