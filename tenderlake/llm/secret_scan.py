@@ -132,11 +132,13 @@ def scan_layers(text: str) -> tuple[list[Span], list[Span]]:
     base = scan(text)
     found = set(base)
     places = np.arange(len(text) + 1)
-    work, seen = [Layer(text, places[:-1], places[1:])], {text}
+    work, seen = [Layer(text, places[:-1], places[1:])], {(text, 0, len(text))}
     while work:
         for layer in layers_below(work.pop()):
-            if layer.text not in seen:  # a layer that unwraps to itself or to an earlier one ends here
-                seen.add(layer.text)
+            # A layer that unwraps to itself or to an earlier one ends here; copies elsewhere don't.
+            key = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
+            if key not in seen:
+                seen.add(key)
                 work.append(layer)
                 found.update(
                     Span(int(layer.starts[s.start]), s.kind, int(layer.ends[s.end - 1])) for s in scan(layer.text)

@@ -81,6 +81,20 @@ def test_wrapped_secrets(kind):
     assert redact(text) == text.replace(run, REDACTED)
 
 
+@pytest.mark.parametrize("kind", wrapped(SECRET))
+def test_every_copy_of_a_wrapped_secret_is_found(kind):
+    run = wrapped(SECRET)[kind]
+    text = f"One {run} two {run} three."
+    assert [text[s.start : s.end] for s in scan_layers(text)[1]] == [run, run]
+    assert redact(text) == f"One {REDACTED} two {REDACTED} three."
+
+
+def test_a_secret_inside_two_different_layers_is_found_in_both():
+    inner = wrapped(SECRET)["base64"]
+    outer = [base64.b64encode(f"{word} {inner}".encode()).decode() for word in ("first", "second")]
+    assert redact(" and ".join(outer)) == f"{REDACTED} and {REDACTED}"
+
+
 def test_open_secrets(spark, documents, no_documents):
     cases = {
         SECRET: "assign:0:25", 'API_KEY": "abcdefgh"': "assign:0:19", "token=short": "", KEY: "access:0:20", "AKIA12": "",
