@@ -111,10 +111,9 @@ def decoded_text(run: str) -> str | None:
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        text = unpacked(data).decode("utf-8")
+        return unpacked(data).decode("utf-8")
     except (binascii.Error, UnicodeDecodeError):
         return None
-    return text if text.isascii() or text.isprintable() else None
 
 
 def layers_below(layer: Layer) -> Iterator[Layer]:

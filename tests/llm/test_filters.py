@@ -95,6 +95,13 @@ def test_a_secret_inside_two_different_layers_is_found_in_both():
     assert redact(" and ".join(outer)) == f"{REDACTED} and {REDACTED}"
 
 
+@pytest.mark.parametrize("kind", ["base64", "zipped"])
+@pytest.mark.parametrize("before", ["Schlüssel:\n", "clé\t", "contraseña\xa0", "Pass\xadwort\r\n"])
+def test_wrapped_secrets_in_texts_of_several_lines_and_languages(kind, before):
+    run = wrapped(before + SECRET)[kind]
+    assert redact(f"Then {run} follows.") == f"Then {REDACTED} follows."
+
+
 def test_open_secrets(spark, documents, no_documents):
     cases = {
         SECRET: "assign:0:25", 'API_KEY": "abcdefgh"': "assign:0:19", "token=short": "", KEY: "access:0:20", "AKIA12": "",
