@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -34,7 +35,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE, MIN_ACCESS = 8, 16
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Base64 on one line or more, as mail and the ``base64`` command break it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: A shorter line continues base64 but doesn't begin it.
+MIN_BASE64 = 20
 #: Compressed data is unpacked up to so many bytes, against data made to exhaust memory.
 MAX_UNPACKED = 16 << 20
 REDACTED = "[REDACTED]"
@@ -96,9 +101,14 @@ def without_escapes(layer: Layer) -> Layer | None:
     )
 
 
+def is_packed(data: bytes) -> bool:
+    """Whether data begins like zlib or gzip data."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0
+
+
 def unpacked(data: bytes) -> bytes:
     """Zlib or gzip data unpacked; other data as it is."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
+    if is_packed(data):
         try:
             return zlib.decompressobj(wbits=47).decompress(data, MAX_UNPACKED)
         except zlib.error:
@@ -106,11 +116,70 @@ def unpacked(data: bytes) -> bytes:
     return data
 
 
+def decoded(run: str) -> bytes:
+    """The data inside base64 of either alphabet, with or without line breaks and padding."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/").replace("\r", "").replace("\n", "")
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def packed_lines(lines: list[str]) -> int:
+    """How many lines, from the first on, hold one piece of compressed data; 0 if the first holds none."""
+    if not is_packed(decoded(lines[0][:4])):
+        return 0
+    stream, left = zlib.decompressobj(wbits=47), ""
+    for number, line in enumerate(lines):
+        left += line
+        whole = len(left) // 4 * 4
+        data, left = decoded(left[:whole]), left[whole:]
+        try:
+            while data and not stream.eof:
+                stream.decompress(data, MAX_UNPACKED)
+                data = stream.unconsumed_tail
+        except zlib.error:
+            return number
+        if stream.eof:
+            return number + 1
+    return len(lines)
+
+
+def text_lines(lines: list[str]) -> int:
+    """The most lines, from the first on, that hold one text together; 0 if there are none."""
+    stream, left, most = codecs.getincrementaldecoder("utf-8")(), "", 0
+    for number, line in enumerate(lines, 1):
+        left += line
+        whole = len(left) // 4 * 4
+        data, left = decoded(left[:whole]), left[whole:]
+        try:
+            stream.decode(data)
+        except UnicodeDecodeError:
+            break
+        try:
+            (stream.getstate()[0] + decoded(left)).decode("utf-8")
+            most = number
+        except (binascii.Error, UnicodeDecodeError):
+            pass  # a character may go on in the next line
+    return most
+
+
+def base64_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Where each run of base64 begins and ends; lines that decode together are one run."""
+    for match in BASE64.finditer(text):
+        lines = [line.span() for line in BASE64_LINE.finditer(text, *match.span())]
+        bodies = [text[first:last].rstrip("=") for first, last in lines]
+        at = 0
+        while at < len(lines):
+            taken = 1
+            if len(bodies[at]) >= MIN_BASE64:
+                if at + 1 < len(lines):
+                    taken = max(1, packed_lines(bodies[at:]) or text_lines(bodies[at:]))
+                yield lines[at][0], lines[at + taken - 1][1]
+            at += taken
+
+
 def decoded_text(run: str) -> str | None:
     """The text inside a run of base64; None if it holds none."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        data = decoded(run)
         return unpacked(data).decode("utf-8")
     except (binascii.Error, UnicodeDecodeError):
         return None
@@ -120,9 +189,9 @@ def layers_below(layer: Layer) -> Iterator[Layer]:
     """The layers wrapped directly in this one."""
     if ("%" in layer.text or "\\" in layer.text) and (plain := without_escapes(layer)):
         yield plain
-    for match in BASE64.finditer(layer.text):
-        if text := decoded_text(match[0]):
-            first, last = layer.starts[match.start()], layer.ends[match.end() - 1]
+    for start, end in base64_runs(layer.text):
+        if text := decoded_text(layer.text[start:end]):
+            first, last = layer.starts[start], layer.ends[end - 1]
             yield Layer(text, np.full(len(text), first), np.full(len(text), last))
 
 

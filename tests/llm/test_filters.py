@@ -15,6 +15,7 @@ from tenderlake.llm.language import identify_languages, learn_prototypes
 from tenderlake.llm.quality import judge_quality
 from tenderlake.llm.secret_scan import REDACTED, redact, redact_secrets, scan_layers, scan_secrets
 from tenderlake.llm.toxicity import Matcher, drop_toxic, learn_lexicon, score_toxicity
+from tests.llm.conftest import prose
 
 LETTERS = {"aa": "abcdeiou", "bb": "mnprstuy", "cc": "éèàçlrst"}
 
@@ -102,6 +103,26 @@ def test_wrapped_secrets_in_texts_of_several_lines_and_languages(kind, before):
     assert redact(f"Then {run} follows.") == f"Then {REDACTED} follows."
 
 
+@pytest.mark.parametrize("after", [" and more.", "\nRegards\nJo", "\n-----END", "\n\nMore", ""])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+@pytest.mark.parametrize("packed", [False, True])
+@pytest.mark.parametrize("before", [40, 50])
+def test_secrets_in_base64_of_several_lines(before, packed, line_break, after):
+    # Words made up for the test push the secret across the line break.
+    data = f"{prose(5, 40)[:before]} é {SECRET} {prose(6, 60)}".encode()
+    plain = base64.b64encode(gzip.compress(data) if packed else data).decode()
+    run = line_break.join(plain[i : i + 76] for i in range(0, len(plain), 76))
+    text = f"Some words:\n{run}{after}"
+    assert [text[s.start : s.end] for s in scan_layers(text)[1]] == [run]
+    assert redact(text) == f"Some words:\n{REDACTED}{after}"
+
+
+def test_lines_of_base64_that_do_not_belong_together_are_read_alone():
+    other = "0123456789abcdefABCDEF-_x"  # no text in base64
+    run = wrapped(SECRET)["base64"]
+    assert redact(f"{other}\n{run}\n{other}") == f"{other}\n{REDACTED}\n{other}"
+
+
 def test_open_secrets(spark, documents, no_documents):
     cases = {
         SECRET: "assign:0:25", 'API_KEY": "abcdefgh"': "assign:0:19", "token=short": "", KEY: "access:0:20", "AKIA12": "",
