@@ -14,7 +14,7 @@ from tenderlake.llm.components import written
 from tenderlake.llm.encoding import vocabulary_path
 from tenderlake.llm.line_duplicates import drop_duplicate_lines
 from tenderlake.llm.near_duplicates import group_near_duplicates
-from tenderlake.llm.packing import pack_documents
+from tenderlake.llm.packing import pack_documents, sequences
 from tenderlake.llm.secret_scan import redact_secrets
 from tenderlake.llm.toxicity import drop_toxic, learn_from_tables
 from tenderlake.tables import read_table
@@ -47,8 +47,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and give every piece its place in a training sequence."""
-    return pack_documents(docs, vocabulary_path("word_bpe_49k.json"))
+    """Tokenise the texts and pack them into training sequences."""
+    return sequences(pack_documents(docs, vocabulary_path("word_bpe_49k.json")))
 
 
 STAGES = [
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``; returns the placed pieces."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``; returns the training sequences."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -151,12 +150,11 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequences, offsets
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut every document's ids, closed by ``END_ID``, into pieces of at most ``capacity`` tokens.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and, if asked
-    for, ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is one piece
-    that holds only the closing id.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
+    unsigned 32-bit integers. A null or empty text is one piece that holds only the closing id.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer))
 
@@ -177,14 +175,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                 "piece": pa.array(pieces, pa.int32()),
                 "start": pa.array([piece * capacity for piece in pieces], pa.int64()),
                 "length": pa.array(lengths, pa.int64()),
-                "ids_crc32": pa.array(map(zlib.crc32, data), pa.int64()),
+                "ids": pa.array(data, pa.binary()),
             }
-            if with_ids:
-                columns["ids"] = pa.array(data, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    fields = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    fields = f"doc_id {kind}, piece int, start long, length long, ids binary"
     return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(cut_batches, fields)
 
 
@@ -216,15 +212,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
-    Takes ``doc_id`` and ``text``; returns one row per piece with its place. Only documents
-    longer than a sequence are cut. Null and empty texts take one token; repeated rows are
-    packed as often as they occur; other columns are ignored; an empty table packs into nothing.
-    The pieces' lengths are written to the shared work folder, so texts are encoded once and a
-    lost executor costs only its own tasks.
+    Takes ``doc_id`` and ``text``; returns one row per piece with its place and its ``ids``;
+    :func:`sequences` puts them together. Only documents longer than a sequence are cut. Null and
+    empty texts take one token; repeated rows are packed as often as they occur; other columns are
+    ignored; an empty table packs into nothing. The pieces are written to the shared work folder,
+    so texts are encoded once and a lost executor costs only its own tasks.
     """
     folder = fresh_folder(documents.sparkSession, "token-pieces")
-    token_pieces(documents, tokenizer, capacity).write.parquet(folder)
-    return pack_pieces(documents.sparkSession.read.parquet(folder), capacity)
+    # Ids of documents may be null or repeated, so each piece gets a number of its own.
+    numbered = token_pieces(documents, tokenizer, capacity).withColumn("number", F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    pieces = documents.sparkSession.read.parquet(folder)
+    return pack_pieces(pieces.drop("ids"), capacity).join(pieces.select("number", "ids"), "number").drop("number")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
@@ -235,4 +234,8 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 def run_pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    return pack_documents(read_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"))
+    """The place of every piece, its ids as a checksum."""
+    placed = pack_documents(read_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"))
+    return placed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -88,15 +87,17 @@ def test_pack_documents(documents, texts, no_documents):
     for row in rows:
         ids = [*library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, END_ID]
         part = np.array(ids[row["start"] : row["start"] + row["length"]], "<u4")
-        assert row["ids_crc32"] == zlib.crc32(part.tobytes())
+        assert row["ids"] == part.tobytes()
         assert row["start"] == 512 * row["piece"] and (row["length"] == 512 or row["start"] + row["length"] == len(ids))
         held[row["sequence_id"]] += row["length"]
+    assert len({(row["sequence_id"], row["offset"]) for row in rows}) == len(rows)
+    assert sum(row["piece"] == 0 for row in rows) == len(texts) + 1
     assert max(held.values()) <= 512
     assert pack_documents(no_documents, path).count() == 0
 
 
 def test_sequences_hold_their_tokens(spark, documents):
-    pieces = token_pieces(documents, vocabulary_path(WORD), 512, with_ids=True)
+    pieces = token_pieces(documents, vocabulary_path(WORD), 512)
     rows = sequences(pack_pieces(pieces, 512)).collect()
     assert all(len(row["ids"]) == 4 * row["n_tokens"] <= 4 * 512 for row in rows)
     assert sum(row["n_tokens"] for row in rows) == pieces.agg({"length": "sum"}).first()[0]
