@@ -36,9 +36,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    kept = group_near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of near-duplicate documents keep the one with the smallest id; those without an id all stay."""
+    named = docs.where("doc_id is not null")
+    kept = group_near_duplicates(named).where("component_id = doc_id").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,10 @@ def test_the_last_stage_gives_the_training_sequences(spark, documents, texts):
     # A text may hold the closing id itself, so compare what lies between these ids.
     expected = [p.tolist() for e in map(np.array, expected) for p in np.split(e, np.flatnonzero(e == END_ID) + 1)[:-1]]
     assert sorted(found) == sorted(expected)
+
+
+def test_documents_without_an_id_stay(spark, texts):
+    rows = [(0, texts[0]), (7, texts[7]), (None, texts[20]), (None, texts[59]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert {tuple(row) for row in left} == set(rows) - {(7, texts[7])} and len(left) == 4
