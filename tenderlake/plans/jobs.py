@@ -116,12 +116,32 @@ def build_silver(spark: SparkSession, rows: DataFrame, winners: DataFrame, out_d
     return listing
 
 
+def failed_files(verification: DataFrame) -> DataFrame:
+    """``src`` of the files of which no copy in the mirror agrees with the manifest."""
+    src = F.regexp_extract("path", r"([^/]*?)(?:\.zip)?\z", 1).alias("src")
+    return verification.groupBy(src).agg(F.bool_or(F.col("status") == "ok").alias("intact")).filter(
+        "not intact").select("src")
+
+
+def with_loaded_rows(archived: DataFrame, loaded: DataFrame, failed: DataFrame) -> DataFrame:
+    """Loaded rows without those of failed files, and the archives' rows that are not among them.
+
+    A file may be both loaded and in an archive; its rows then count once.
+    """
+    kept = loaded.join(F.broadcast(failed), "src", "left_anti").select(archived.columns)
+    return kept.unionByName(archived.exceptAll(kept))
+
+
 def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame, releases_dir: str,
-                  label: str | None = None) -> DataFrame:
+                  label: str | None = None, contracts: DataFrame | None = None,
+                  winners: DataFrame | None = None) -> DataFrame:
     """Stateless release: verify the mirror, rebuild every layer, report quality, publish.
 
     Everything is rebuilt into a new folder ``<releases_dir>/release=<label>``
-    from the raw archives that agree with the manifest; nothing from an
+    from the raw archives that agree with the manifest, together with the
+    rows already loaded from other files (``contracts`` and ``winners``).
+    Loaded rows of a file that fails verification are left out; those of files
+    that neither the mirror nor the manifest names stay. Nothing from an
     earlier release is read or changed. The verification report, which names
     the files left out, is written before any rebuild starts, and rejected
     archives are listed with their reasons. Raw and typed rows stay in the
@@ -133,8 +153,8 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
     out = os.path.join(releases_dir, f"release={label}")
     checks = os.path.join(out, "checks")
     listing = _write_all(spark, {"verification": M.verify_mirror(manifest, archives)}, checks)
-    verified = spark.read.parquet(os.path.join(checks, "verification")).filter("status = 'ok'").select("path")
-    intact = archives.join(verified, "path", "left_semi")
+    verification = spark.read.parquet(os.path.join(checks, "verification"))
+    intact = archives.join(verification.filter("status = 'ok'").select("path"), "path", "left_semi")
     work = tables.fresh_folder(spark, "release")
     records = {}
     for name, columns, prefixes in (
@@ -144,8 +164,16 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
         records[name] = spark.read.parquet(os.path.join(work, name))
     rejected = A.rejected_records(records["contracts"]).unionByName(A.rejected_records(records["winners"]))
     listing = listing.unionByName(_write_all(spark, {"rejected_archives": rejected}, checks))
-    rows = A.good_records(records["contracts"], A.CONTRACT_COLUMNS).filter(F.col("cig").isNotNull())
-    winners = A.good_records(records["winners"], A.WINNER_COLUMNS)
+    sources = {}
+    for name, columns, loaded in (
+        ("contracts", A.CONTRACT_COLUMNS, contracts), ("winners", A.WINNER_COLUMNS, winners),
+    ):
+        sources[name] = A.good_records(records[name], columns)
+        if loaded is not None:
+            path = os.path.join(work, f"all_{name}")
+            with_loaded_rows(sources[name], loaded, failed_files(verification)).write.parquet(path)
+            sources[name] = spark.read.parquet(path)
+    rows, winners = sources["contracts"].filter(F.col("cig").isNotNull()), sources["winners"]
     build_silver(spark, rows, winners, os.path.join(work, "silver"))
     listing = listing.unionByName(_write_all(spark, {
         name: I.without_personal_codes(spark.read.parquet(os.path.join(work, "silver", name)))
@@ -202,4 +230,5 @@ def run_release_build(spark: SparkSession, root: str) -> DataFrame:
     return release_build(
         spark, tables.read_table(spark, root, "archives"), tables.read_table(spark, root, "manifest"),
         tables.fresh_folder(spark, "releases"),
+        contracts=tables.contract_rows(spark, root), winners=tables.winner_rows(spark, root),
     )
