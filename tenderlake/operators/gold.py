@@ -212,6 +212,18 @@ def with_project_code(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cup", F.when(code.rlike(PROJECT_CODE), code))
 
 
+def project_lots(projects: DataFrame) -> DataFrame:
+    """Distinct pairs of a lot (``cig``) and a valid project code (``cup``)."""
+    return with_project_code(projects).filter("cup IS NOT NULL").select("cig", "cup").distinct()
+
+
+def project_records(register: DataFrame) -> DataFrame:
+    """The distinct records of funded projects, their grants as amounts."""
+    return with_project_code(register).filter("cup IS NOT NULL").distinct().select(
+        "cup", "id_programma", "fondo", L.typed("importo_lotto", F.col("importo_finanziato")).alias("importo_finanziato"),
+    )
+
+
 def link_funds(lots: DataFrame, projects: DataFrame, register: DataFrame) -> DataFrame:
     """Current lots with their investment projects and each project's records in the register.
 
@@ -219,11 +231,8 @@ def link_funds(lots: DataFrame, projects: DataFrame, register: DataFrame) -> Dat
     without a record keep a row. Projects meet their records first, so no join
     sees a null key and lots without a project need no partition of their own.
     """
-    codes = with_project_code(projects).filter("cup IS NOT NULL").select("cig", "cup").distinct()
-    records = with_project_code(register).filter("cup IS NOT NULL").distinct().select(
-        "cup", "id_programma", "fondo", L.typed("importo_lotto", F.col("importo_finanziato")).alias("importo_finanziato"),
-        F.lit(True).alias("linked"),
-    )
+    codes = project_lots(projects)
+    records = project_records(register).withColumn("linked", F.lit(True))
     return lots.select("cig").join(codes.join(records, "cup", "left"), "cig", "left").select(
         "cig", "cup", "id_programma", "fondo", "importo_finanziato", F.coalesce("linked", F.lit(False)).alias("linked")
     )
