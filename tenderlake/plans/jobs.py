@@ -10,21 +10,30 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake import tables
 from tenderlake.operators import gold as G
+from tenderlake.operators import history as H
 from tenderlake.operators import identifiers as I
 from tenderlake.operators import layers as L
 from tenderlake.operators import profiling as P
 from tenderlake.operators import publish as Pb
+from tenderlake.operators import spending as S
 from tenderlake.operators import versions as Vs
 from tenderlake.operators import winners as W
+from tenderlake.operators.families import contract_families
+from tenderlake.operators.versions import version_key
 from tenderlake.sources import archives as A
 from tenderlake.sources import mirror as M
 
+#: What the check of the mirror says of files that a release must not use.
+FAILING = ("missing", "unlisted", "size_mismatch", "hash_mismatch")
+
 
 def _write_all(spark: SparkSession, outputs: dict, out_dir: str) -> DataFrame:
     """Write each named DataFrame as Parquet and list the written tables with their rows."""
@@ -116,32 +125,46 @@ def build_silver(spark: SparkSession, rows: DataFrame, winners: DataFrame, out_d
     return listing
 
 
-def failed_files(verification: DataFrame) -> DataFrame:
-    """``src`` of the files of which no copy in the mirror agrees with the manifest."""
+def failed_files(verification: DataFrame, failing: Collection[str] = FAILING) -> DataFrame:
+    """``src`` and ``status`` of the files of which every copy in the mirror has one of the ``failing`` statuses."""
     src = F.regexp_extract("path", r"([^/]*?)(?:\.zip)?\z", 1).alias("src")
-    return verification.groupBy(src).agg(F.bool_or(F.col("status") == "ok").alias("intact")).filter(
-        "not intact").select("src")
+    return verification.groupBy(src).agg(
+        F.bool_and(F.col("status").isin(*failing)).alias("failed"), F.max("status").alias("status")
+    ).filter("failed").select("src", "status")
 
 
 def with_loaded_rows(archived: DataFrame, loaded: DataFrame, failed: DataFrame) -> DataFrame:
     """Loaded rows without those of failed files, and the archives' rows that are not among them.
 
-    A file may be both loaded and in an archive; its rows then count once.
+    A file may be both loaded and in an archive; its rows then count once. Only rows of such files
+    are compared, so all other loaded rows pass without a shuffle.
     """
-    kept = loaded.join(F.broadcast(failed), "src", "left_anti").select(archived.columns)
-    return kept.unionByName(archived.exceptAll(kept))
+    kept = loaded.join(F.broadcast(failed.select("src")), "src", "left_anti").select(archived.columns)
+    in_both = kept.join(F.broadcast(archived.select("src").distinct()), "src", "left_semi").select(archived.columns)
+    return kept.unionByName(archived.exceptAll(in_both))
+
+
+def manifest_state(manifest: DataFrame) -> str:
+    """A fingerprint of what the manifest says, the same for any order and repetition of its lines."""
+    lines = manifest.distinct().select(F.sha2(F.to_json(F.struct(*sorted(manifest.columns))), 256).alias("line"))
+    halves = [F.conv(F.substring("line", first, 15), 16, 10).cast("decimal(38,0)") for first in (1, 16, 31)]
+    found = lines.agg(F.count(F.lit(1)), *[F.sum(half) for half in halves]).first()
+    return "-".join(str(value or 0) for value in found)
 
 
 def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame, releases_dir: str,
                   label: str | None = None, contracts: DataFrame | None = None,
-                  winners: DataFrame | None = None) -> DataFrame:
+                  winners: DataFrame | None = None, previous: str | None = None,
+                  failing: Collection[str] = FAILING) -> DataFrame:
     """Stateless release: verify the mirror, rebuild every layer, report quality, publish.
 
     Everything is rebuilt into a new folder ``<releases_dir>/release=<label>``
     from the raw archives that agree with the manifest, together with the
     rows already loaded from other files (``contracts`` and ``winners``).
-    Loaded rows of a file that fails verification are left out; those of files
-    that neither the mirror nor the manifest names stay. Nothing from an
+    Loaded rows of a file that fails verification, its status being one of
+    ``failing``, are left out and counted in ``left_out``; those of files
+    that neither the mirror nor the manifest names stay. ``changelog`` compares
+    the lots with those of the release whose last file was ``previous``. Nothing from an
     earlier release is read or changed. The verification report, which names
     the files left out, is written before any rebuild starts, and rejected
     archives are listed with their reasons. Raw and typed rows stay in the
@@ -164,17 +187,30 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
         records[name] = spark.read.parquet(os.path.join(work, name))
     rejected = A.rejected_records(records["contracts"]).unionByName(A.rejected_records(records["winners"]))
     listing = listing.unionByName(_write_all(spark, {"rejected_archives": rejected}, checks))
-    sources = {}
+    failed = failed_files(verification, failing)
+    sources, left_out = {}, []
     for name, columns, loaded in (
         ("contracts", A.CONTRACT_COLUMNS, contracts), ("winners", A.WINNER_COLUMNS, winners),
     ):
         sources[name] = A.good_records(records[name], columns)
         if loaded is not None:
             path = os.path.join(work, f"all_{name}")
-            with_loaded_rows(sources[name], loaded, failed_files(verification)).write.parquet(path)
+            with_loaded_rows(sources[name], loaded, failed).write.parquet(path)
             sources[name] = spark.read.parquet(path)
+            left_out.append(loaded.join(F.broadcast(failed), "src").groupBy("src", "status").agg(
+                F.count(F.lit(1)).alias("rows")).withColumn("loaded_as", F.lit(name)))
+    if left_out:
+        listing = listing.unionByName(_write_all(spark, {"left_out": reduce(DataFrame.unionByName, left_out)}, checks))
     rows, winners = sources["contracts"].filter(F.col("cig").isNotNull()), sources["winners"]
     build_silver(spark, rows, winners, os.path.join(work, "silver"))
+    main = spark.read.parquet(os.path.join(work, "silver", "bronze")).filter("flag_prevalente")
+    state = spark.createDataFrame([(manifest_state(manifest),)], "manifest string").select(
+        "manifest", main.agg(F.max(version_key("src"))["src"]).scalar().alias("last_file"))
+    listing = listing.unionByName(_write_all(spark, {
+        "changelog": H.release_changelog(main, previous),
+        "withdrawn_values": H.withdrawn_values(main),
+        "state": state,
+    }, checks))
     listing = listing.unionByName(_write_all(spark, {
         name: I.without_personal_codes(spark.read.parquet(os.path.join(work, "silver", name)))
         for name in ("lots", "cpv_bridge", "authority_entities", "company_entities", "recipients")
@@ -191,6 +227,9 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
         "threshold_breakdown": G.threshold_breakdown(lots),
         "value_concentration": G.value_concentration(lots),
         "peer_indicator": G.peer_indicator(lots),
+        "spending_flows": S.spending_flows(flagged, winners),
+        "explorer_pages": S.sorted_pages(tables.written(S.explorer_pages(flagged, winners), "pages")),
+        "contract_families": contract_families(flagged),
         "quality_report": Pb.quality_report(rows, winners),
     }, os.path.join(out, "gold")))
     regional = Pb.write_regional(lots, os.path.join(out, "gold", "regional"))
@@ -208,6 +247,39 @@ def release_build(spark: SparkSession, archives: DataFrame, manifest: DataFrame,
     return spark.read.schema("table string, rows long, path string").json(os.path.join(out, "_release"))
 
 
+def last_release(spark: SparkSession, releases_dir: str) -> str | None:
+    """The folder of the latest complete release, None before the first."""
+    names = [name for name in tables.list_names(spark, releases_dir) if name.startswith("release=")]
+    folders = [os.path.join(releases_dir, name) for name in sorted(names, reverse=True)]
+    return next((f for f in folders if tables.path_exists(spark, os.path.join(f, "_release", "_SUCCESS"))), None)
+
+
+def publish_verified_release(spark: SparkSession, archives: DataFrame, manifest: DataFrame, releases_dir: str,
+                             label: str | None = None) -> str:
+    """Publish a release from the verified archives alone, once for each state of the manifest.
+
+    Returns the folder of the latest release: a new one, or the one that is there when the
+    manifest says the same as it did then. Labels must rise from one release to the next. A
+    release that was broken off is no release; the next run publishes anew.
+    """
+    last, previous = last_release(spark, releases_dir), None
+    if last:
+        state = spark.read.parquet(os.path.join(last, "checks", "state")).first()
+        if state["manifest"] == manifest_state(manifest):
+            return last
+        previous = state["last_file"]
+    release_build(spark, archives, manifest, releases_dir, label, previous=previous)
+    return last_release(spark, releases_dir)
+
+
+def released_lots(spark: SparkSession, release: str) -> DataFrame:
+    """The current lots of a release with their values, outcome and the authority's code, unless that is a person's."""
+    return spark.read.parquet(os.path.join(release, "silver", "lots")).select(
+        "cig", F.col("cf_amministrazione_appaltante").alias("authority_code"), "importo_lotto", "data_pubblicazione",
+        "esito", "latest_src",
+    )
+
+
 def run_profile_contracts(spark: SparkSession, root: str) -> DataFrame:
     return profile_contracts(spark, tables.contract_rows(spark, root), tables.fresh_folder(spark, "contract-profile"))
 
@@ -231,4 +303,12 @@ def run_release_build(spark: SparkSession, root: str) -> DataFrame:
         spark, tables.read_table(spark, root, "archives"), tables.read_table(spark, root, "manifest"),
         tables.fresh_folder(spark, "releases"),
         contracts=tables.contract_rows(spark, root), winners=tables.winner_rows(spark, root),
+        previous=H.PREVIOUS_RELEASE,
     )
+
+
+def run_verified_release(spark: SparkSession, root: str) -> DataFrame:
+    return released_lots(spark, publish_verified_release(
+        spark, tables.read_table(spark, root, "archives"), tables.read_table(spark, root, "manifest"),
+        tables.fresh_folder(spark, "verified-releases"),
+    ))

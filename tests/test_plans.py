@@ -12,6 +12,7 @@ from tenderlake.operators import profiling as P
 from tenderlake.operators import versions as Vs
 from tenderlake.plans import jobs as J
 from tenderlake.sources import archives as A
+from tenderlake.sources import mirror as M
 
 
 def same_rows(a, b):
@@ -103,3 +104,30 @@ def test_release_leaves_out_files_that_fail_verification(spark, data_dir, tmp_pa
     expected = expected.filter("cig IS NOT NULL AND flag_prevalente = '1'").select("cig").distinct()
     lots = spark.read.parquet(paths["lots"]).select("cig")
     assert lots.exceptAll(expected).count() == expected.exceptAll(lots).count() == 0
+
+
+def test_one_release_for_each_state_of_the_manifest(spark, data_dir, tmp_path):
+    def read(name):
+        return spark.read.parquet(os.path.join(data_dir, "odd", f"{name}.parquet"))
+
+    archives, manifest, folder = read("archives"), read("manifest"), str(tmp_path)
+    intact = M.verify_mirror(manifest, archives).filter("status = 'ok' and path like 'anac/cig%'").orderBy("path").collect()
+    later = intact[-1]["path"]
+    known = manifest.filter(F.col("path") != "raw/" + later)
+
+    first = J.publish_verified_release(spark, archives, known, folder, "1")
+    assert first.endswith("release=1")
+    assert J.publish_verified_release(spark, archives, known.union(known).orderBy("url"), folder, "2") == first
+    # A file that fails the check is as good as absent, whatever it holds.
+    assert archives.filter(F.col("path") == later).count() == 1
+    lots = J.released_lots(spark, first)
+    alone = J.publish_verified_release(spark, archives.filter(F.col("path") != later), known, folder + "/other", "1")
+    assert same_rows(lots, J.released_lots(spark, alone))
+
+    (tmp_path / "release=3").mkdir()  # broken off
+    second = J.publish_verified_release(spark, archives, manifest, folder, "4")
+    assert second.endswith("release=4")
+    old, new = ({row["cig"] for row in J.released_lots(spark, release).collect()} for release in (first, second))
+    changes = spark.read.parquet(second + "/checks/changelog").collect()
+    assert {row["cig"] for row in changes if row["change"] == "added"} == new - old
+    assert spark.read.parquet(first + "/checks/changelog").filter("change = 'added'").count() == len(old) < len(new)
