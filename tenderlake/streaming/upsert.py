@@ -5,17 +5,18 @@ of the latest non-null version, so merging is taking a maximum: it is
 associative, commutative and idempotent. A file delivered twice, or files
 arriving out of order, give the same table as merging everything at once.
 
-Each micro-batch merges its rows with the previous table version and writes a
-new version folder named after the batch id; a version is complete once its
-``_SUCCESS`` marker exists. A restart re-runs an unfinished batch from the
-same previous version, so no file is counted twice.
+Lots are dealt over buckets by a hash of their id. Each micro-batch reads and
+writes only the buckets of its own lots, in a folder named after the batch id;
+the table is the newest version of every bucket. A batch is complete once its
+``_SUCCESS`` marker exists. A restart re-runs an unfinished batch from the same
+previous versions, so no file is counted twice.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake import tables
@@ -23,7 +24,9 @@ from tenderlake.operators.layers import MERGE_EXCLUDED, bronze_main_rows
 from tenderlake.operators.versions import version_key
 from tenderlake.schemas import CONTRACT_ROW_SCHEMA
 
-VERSION_PREFIX = "version="
+BATCH_PREFIX, BUCKET_PREFIX = "batch=", "bucket="
+#: Buckets of a table. Each is written by one task, so large tables need more.
+BUCKETS = 64
 
 
 def field_states(rows: DataFrame) -> DataFrame:
@@ -38,45 +41,44 @@ def field_states(rows: DataFrame) -> DataFrame:
     )
 
 
-def combine_states(states: DataFrame) -> DataFrame:
-    """Merge several state rows of the same lot: field-wise maximum."""
-    fields = [c for c in states.columns if c != "cig"]
-    return states.groupBy("cig").agg(*[F.max(c).alias(c) for c in fields])
-
-
 def current_lots(states: DataFrame) -> DataFrame:
     """The current-lot table (the merged values) from the stored states."""
     fields = [c for c in states.columns if c not in ("cig", "latest")]
     return states.select("cig", *[F.col(c)["v"].alias(c) for c in fields], F.col("latest")["src"].alias("latest_src"))
 
 
-def _versions(spark: SparkSession, table_dir: str):
-    done = []
-    for name in tables.list_names(spark, table_dir):
-        if name.startswith(VERSION_PREFIX) and tables.path_exists(
-            spark, os.path.join(table_dir, name, "_SUCCESS")
-        ):
-            done.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(done)
-
-
-def latest_states(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest completed table version (older than batch ``before`` when given)."""
-    versions = [v for v in _versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, f"{VERSION_PREFIX}{versions[-1]}"))
-
-
-def _upsert_batch(table_dir: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = field_states(batch)
-        previous = latest_states(spark, table_dir, before=batch_id)
-        merged = incoming if previous is None else combine_states(previous.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"{VERSION_PREFIX}{batch_id}"))
-
-    return upsert
+def bucket_of(cig: str, buckets: int) -> Column:
+    """A lot's bucket, with the number of all: a table can't be read with another number by mistake."""
+    return F.concat(F.pmod(F.xxhash64(cig), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
+
+
+def latest_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[str, str]:
+    """The folder with the newest version of every bucket, of batches older than ``before`` when given."""
+    batches = [int(name.removeprefix(BATCH_PREFIX)) for name in tables.list_names(spark, table_dir) if name.startswith(BATCH_PREFIX)]
+    found = {}
+    for batch in sorted(batches):
+        folder = os.path.join(table_dir, f"{BATCH_PREFIX}{batch}")
+        if (before is None or batch < before) and tables.path_exists(spark, os.path.join(folder, "_SUCCESS")):
+            names = [name for name in tables.list_names(spark, folder) if name.startswith(BUCKET_PREFIX)]
+            found |= {name.removeprefix(BUCKET_PREFIX): os.path.join(folder, name) for name in names}
+    return found
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, buckets: int = BUCKETS) -> None:
+    """Merge contract rows into the buckets of their lots; ``buckets`` stays the same for a table."""
+    spark = batch.sparkSession
+    held = latest_buckets(spark, table_dir, before=batch_id)
+    if any(not name.endswith(f"-of-{buckets}") for name in held):
+        raise ValueError(f"{table_dir} has another number of buckets than {buckets}")
+    touched = batch.filter(F.col("flag_prevalente") == "1").select(bucket_of("cig", buckets).alias("bucket")).distinct()
+    folders = [held[row["bucket"]] for row in touched.collect() if row["bucket"] in held]  # at most one per bucket
+    states = field_states(batch)
+    if folders:
+        states = spark.read.schema(states.schema).parquet(*folders).unionByName(states)
+    states = states.withColumn("bucket", bucket_of("cig", buckets)).repartition("bucket")
+    fields = [c for c in states.columns if c not in ("bucket", "cig")]
+    merged = states.groupBy("bucket", "cig").agg(*[F.max(c).alias(c) for c in fields])
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id}"))
 
 
 def contract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,10 +91,10 @@ def contract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     )
 
 
-def upsert_stream(source: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def upsert_stream(source: DataFrame, table_dir: str, checkpoint_dir: str, buckets: int = BUCKETS) -> None:
     """Apply everything that has arrived to the stored current-lot table, then stop."""
     query = (
-        source.writeStream.foreachBatch(_upsert_batch(table_dir))
+        source.writeStream.foreachBatch(lambda rows, batch: upsert_batch(rows, batch, table_dir, buckets))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -101,7 +103,7 @@ def upsert_stream(source: DataFrame, table_dir: str, checkpoint_dir: str) -> Non
 
 
 def read_current_lots(spark: SparkSession, table_dir: str) -> DataFrame:
-    states = latest_states(spark, table_dir)
-    if states is None:
-        raise FileNotFoundError(f"no completed table version under {table_dir}")
-    return current_lots(states)
+    folders = latest_buckets(spark, table_dir).values()
+    if not folders:
+        raise FileNotFoundError(f"no completed batch under {table_dir}")
+    return current_lots(spark.read.parquet(*folders))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.operators import layers as L
 from tenderlake.operators.versions import version_key
 from tenderlake.sources import archives as A
 from tenderlake.streaming import bronze as B
+from tenderlake.streaming import snapshots as S
 from tenderlake.streaming import upsert as U
 
 
@@ -52,3 +54,55 @@ def test_upsert_stream_in_any_order_with_replays_equals_merge(spark, data_dir, t
     current = U.read_current_lots(spark, str(tmp_path / "table"))
     expected = L.merged_lots(rows)
     assert same_rows(current.select(*expected.columns), expected)
+
+
+def test_a_batch_with_one_lot_rewrites_one_bucket(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_dir, "odd", "cig_rows.parquet"))
+    table = str(tmp_path)
+    one = rows.filter("flag_prevalente = '1' and cig is not null").select("cig").first()["cig"]
+    U.upsert_batch(rows.filter("src not like '2026%'"), 0, table, buckets=8)
+    U.upsert_batch(rows.filter(F.col("cig") == one), 1, table, buckets=8)
+    assert len([name for name in os.listdir(tmp_path / "batch=1") if name.startswith("bucket=")]) == 1
+    for _ in range(2):  # the second time as after a crash
+        U.upsert_batch(rows, 2, table, buckets=8)
+    expected = L.merged_lots(rows)
+    assert same_rows(U.read_current_lots(spark, table).select(*expected.columns), expected)
+    with pytest.raises(ValueError):
+        U.upsert_batch(rows, 3, table, buckets=9)
+
+
+def test_republished_files_replace_their_rows(spark, tmp_path):
+    def deliver(path, text):
+        (tmp_path / "landing" / path).parent.mkdir(parents=True)
+        (tmp_path / "landing" / path).write_text(text)
+        seconds = 1_000_000_000 + len(list((tmp_path / "landing").iterdir()))
+        os.utime(tmp_path / "landing" / path, (seconds, seconds))
+
+    def run():
+        read = lambda session, path: A.read_delimited(session, path, ["cig"])
+        S.refresh_stream(S.delivery_stream(spark, str(tmp_path / "landing")), table, str(tmp_path / "ckpt"), read)
+        return sorted(map(tuple, S.read_snapshots(spark, table).collect()))
+
+    table = str(tmp_path / "table")
+    deliver("1/a.csv", "cig\nA1\nA2\nA2\n")
+    deliver("2/b.csv", "cig\nB1\n")
+    assert run() == [("A1", "a"), ("A2", "a"), ("A2", "a"), ("B1", "b")]
+    deliver("3/a.csv", "cig\nA3\n")
+    deliver("4/a.csv", "cig\nA3\n")
+    assert run() == run() == [("A3", "a"), ("B1", "b")]
+    assert S.ledger(spark, table).count() == 3
+    deliver("5/a.csv", "cig\nA1\nA2\nA2\n")
+    assert run() == [("A1", "a"), ("A2", "a"), ("A2", "a"), ("B1", "b")]
+    entries = S.ledger(spark, table).orderBy("batch").collect()
+    assert [row["src"] for row in entries] == ["a", "b", "a", "a"] and entries[0]["sha256"] == entries[3]["sha256"]
+    assert entries[0]["bytes"] == 13
+
+
+def test_files_overwritten_in_place_are_found_in_a_listing(spark, tmp_path):
+    (tmp_path / "mirror").mkdir()
+    for batch, text in enumerate(["cig\nA1\n", "cig\nA1\n", "cig\nA2\n"]):
+        (tmp_path / "mirror" / "a.csv").write_text(text)
+        listing = spark.read.format("binaryFile").load(str(tmp_path / "mirror"))
+        S.take_in(listing, batch, str(tmp_path / "table"), lambda session, path: A.read_delimited(session, path, ["cig"]))
+    assert [tuple(row) for row in S.read_snapshots(spark, str(tmp_path / "table")).collect()] == [("A2", "a")]
+    assert S.ledger(spark, str(tmp_path / "table")).count() == 2
