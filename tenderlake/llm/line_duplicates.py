@@ -3,10 +3,11 @@
 An exact set-similarity join in native Spark operations. The tokens of a line are its distinct
 words, rarest first. Two lines whose Jaccard index is 0.75 or more must share a token among the
 first ``n - ceil(0.75 * n) + 1`` of both, so only lines that meet in such a rare token are
-compared. Lengths and places of the token rule out further pairs before whole lines are read.
+compared. Lengths, places of the token and bitmaps of the lines rule out nearly all further pairs;
+a line of which none is left is done, before anything is read again.
 
-Lines that meet are first compared with the earliest one among them. That settles the many copies
-of one passage with one comparison each; only lines left over are compared with all others.
+Lines that are left are first compared with the earliest one that they meet. That settles the many
+variants of one passage with one comparison each; only lines left over are compared with all others.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.membership import likely_among
 from tenderlake.llm.components import written
-from tenderlake.llm.expressions import SPACE, let, words_of
+from tenderlake.llm.expressions import SPACE
 from tenderlake.tables import read_table
 
 #: Lines of fewer words are too short to tell and stay.
@@ -31,20 +32,25 @@ LEVEL_0 = 32
 TOKEN_BITS = 56
 
 
-def lines_of(documents: DataFrame) -> DataFrame:
-    """``at`` (document and line number, from 0) and ``line`` of every line long enough to compare."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    long_enough = F.col("line").rlike(rf"(?:[^\x20\x09-\x0D]+{SPACE}){{{MIN_WORDS - 1}}}[^\x20\x09-\x0D]")
-    return lines.where(long_enough).select(F.struct("doc_id", F.col("number").alias("line")).alias("at"), "line")
+def line_words(line: str) -> Column:
+    """The words of a line. Splitting at single blanks is fast, and right for lines without other white space."""
+    other = F.lit(False)
+    for space in "\t\x0b\x0c\r":
+        other = other | F.contains(F.col(line), F.lit(space))
+    return F.array_remove(F.when(other, F.split(line, SPACE)).otherwise(F.split(line, " ")), "")
 
 
-def word_hashes(line: Column) -> Column:
-    return F.transform(words_of(line), lambda word: F.xxhash64(word))
+def lines_of(documents: DataFrame, min_words: int) -> DataFrame:
+    """``at`` (document and line number, from 0) and hashed ``words`` of every line long enough to compare."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    hashes = F.transform(line_words("line"), lambda word: F.xxhash64(word))
+    lines = lines.select(F.struct("doc_id", F.col("number").alias("line")).alias("at"), F.explode(F.array(hashes)).alias("words"))
+    return lines.where(F.size("words") >= min_words)
 
 
 def frequency_levels(lines: DataFrame) -> Column:
     """The binary logarithm of each counter's word count, as a constant with one character for each."""
-    words = lines.select(F.explode(word_hashes(F.col("line"))).alias("hash"))
+    words = lines.select(F.explode("words").alias("hash"))
     counts = words.groupBy(F.col("hash").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count()
     held = counts.select(F.col("counter").cast("int"), F.ceil(F.log2("count")).cast("int").alias("level")).toArrow()
     levels = np.full(COUNTERS, LEVEL_0, dtype=np.uint8)  # at most COUNTERS rows of 8 bytes were fetched
@@ -52,85 +58,113 @@ def frequency_levels(lines: DataFrame) -> Column:
     return F.lit(bytearray(levels.tobytes()))
 
 
-def tokens_of(line: Column, levels: Column) -> Column:
-    """The distinct words of a line as numbers, rarest first."""
+def tokens_of(words: Column, levels: Column) -> Column:
+    """Distinct words as numbers, rarest first."""
 
     def number(h: Column) -> Column:
         place = h.bitwiseAND(F.lit(COUNTERS - 1)).cast("int") + 1
         level = F.ascii(F.substr(levels, place, F.lit(1)).cast("string")).cast("long")
         return F.shiftleft(level, TOKEN_BITS).bitwiseOR(F.shiftrightunsigned(h, 64 - TOKEN_BITS))
 
-    return F.sort_array(F.array_distinct(F.transform(word_hashes(line), number)))
+    return F.sort_array(F.array_distinct(F.transform(words, number)))
+
+
+def bitmap(tokens: str, half: int) -> Column:
+    """Half of a line's bitmap: a bit is set when an odd number of tokens falls on it.
+
+    Each token that only one of two lines has changes one bit at most, so their bitmaps differ in
+    no more bits than the lines do in tokens.
+    """
 
+    def flip(bits: Column, token: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
+        return bits.bitwiseXOR(F.when(token.bitwiseAND(F.lit(64)) == 64 * half, bit).otherwise(F.lit(0).cast("long")))
 
-def prefixes_of(lines: DataFrame, levels: Column) -> DataFrame:
-    """``at``, ``set_key``, ``n`` and ``prefix`` of every line.
+    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+
+
+def signed_lines(lines: DataFrame, levels: Column) -> DataFrame:
+    """``at``, ``set_key``, ``n``, ``prefix`` and the bitmap ``low``, ``high`` of every line.
 
     The prefix has the tokens of which a line must share one with each like it, hashed to
     integers: the rare clash only adds a comparison.
     """
-    tokens = lines.select("at", F.explode(F.array(tokens_of(F.col("line"), levels))).alias("tokens"))
+    tokens = lines.select("at", F.explode(F.array(tokens_of(F.col("words"), levels))).alias("tokens"))
     prefix = F.slice("tokens", 1, F.size("tokens") - F.ceil(F.size("tokens") * 0.75).cast("int") + 1)
     return tokens.select(
         "at",
         F.xxhash64("tokens").alias("set_key"),
         F.size("tokens").alias("n"),
         F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+        bitmap("tokens", 0).alias("low"),
+        bitmap("tokens", 1).alias("high"),
     )
 
 
-def meeting_lines(prefixes: DataFrame, firsts: DataFrame) -> DataFrame:
+def could_match(one: str, other: str) -> Column:
+    """Whether two lines can be alike that share the token at these places and none before."""
+    n, m = F.col(f"{one}n"), F.col(f"{other}n")
+    rest = F.least(n - F.col(f"{one}place"), m - F.col(f"{other}place"))
+    differing = F.lit(0)
+    for half in ("low", "high"):
+        differing = differing + F.bit_count(F.col(f"{one}{half}").bitwiseXOR(F.col(f"{other}{half}")))
+    # With shared tokens s the index is s / (n + m - s), and n + m - 2 * s tokens differ.
+    return (7 * rest >= 3 * (n + m)) & (7 * differing <= n + m)
+
+
+def sets_with_a_partner(sets: DataFrame) -> DataFrame:
+    """The keys of token sets that lengths, places and bitmaps leave a possible partner.
+
+    A semi join: a set counts once, however many partners it has.
+    """
+    held = sets.select("set_key", "n", "low", "high", F.posexplode("prefix").alias("place", "token"))
+    one, other = held.alias("one"), held.alias("other")
+    another = (F.col("one.token") == F.col("other.token")) & (F.col("one.set_key") != F.col("other.set_key"))
+    return one.join(other, another & could_match("one.", "other."), "left_semi").select("set_key").distinct()
+
+
+def meeting_lines(sets: DataFrame) -> DataFrame:
     """Prefix tokens that several different token sets share.
 
     Returns ``token``, ``set_key``, ``at`` (the set's first line), ``n`` (its tokens), ``place``
-    (of the token) and ``head``, the same of the earliest set with this token. Most tokens have a
-    single set; they are found by an aggregation and don't travel any further.
+    (of the token), its bitmap, and ``head``, the same of the earliest set with this token.
     """
-    held = prefixes.select("set_key", "n", F.posexplode("prefix").alias("place", "token"))
-    ends = held.groupBy("token").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
-    sets = likely_among(held, ends.where("least < most"), "token").distinct()
+    held = sets.select("at", "set_key", "n", "low", "high", F.posexplode("prefix").alias("place", "token"))
     same_token = Window.partitionBy("token")
-    shared = sets.withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
-    placed = written(shared.join(firsts.select("set_key", F.col("first").alias("at")), "set_key"), "shared-tokens")
-    return placed.withColumn("head", F.min(F.struct("at", "set_key", "n", "place")).over(same_token))
-
-
-def could_match(one: Column | str, other: Column | str) -> Column:
-    """Whether two lines can be alike that share the token at these places and none before."""
-    n, m = F.col(f"{one}n"), F.col(f"{other}n")
-    rest = F.least(n - F.col(f"{one}place"), m - F.col(f"{other}place"))
-    return 7 * rest >= 3 * (n + m)  # with shared tokens s, the index is s / (n + m - s)
+    shared = held.dropDuplicates(["token", "set_key"]).withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
+    return shared.drop("sets").withColumn("head", F.min(F.struct("at", "set_key", "n", "place", "low", "high")).over(same_token))
 
 
-def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """Of pairs (``set_key``, ``earlier``), those with a Jaccard index of 0.75 or more."""
-    one = texts.select("set_key", F.col("line").alias("own"))
-    other = texts.select(F.col("set_key").alias("earlier"), F.col("line").alias("others"))
-    sets = F.array(*[F.array_distinct(word_hashes(F.col(line))) for line in ("own", "others")])
-    enough = let(sets, lambda s: 7 * F.size(F.array_intersect(s[0], s[1])) >= 3 * (F.size(s[0]) + F.size(s[1])))
+    one = words.select("set_key", F.col("words").alias("own"))
+    other = words.select(F.col("set_key").alias("earlier"), F.col("words").alias("others"))
+    shared = F.size(F.array_intersect("own", "others"))
+    enough = 7 * shared >= 3 * (F.size("own") + F.size("others"))
     return pairs.join(one, "set_key").join(other, "earlier").where(enough).select("set_key", "earlier")
 
 
-def find_duplicate_lines(documents: DataFrame) -> DataFrame:
+def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every line that is like an earlier one: ``doc_id``, ``line`` (from 0), ``earlier_doc_id``, ``earlier_line``.
 
     Takes ``doc_id`` and ``text``. Earlier means a smaller ``doc_id`` or, within a document, a
-    line further up; the earliest match found is named. Lines of fewer than ``MIN_WORDS`` words
+    line further up; the earliest match found is named. Lines of fewer than ``min_words`` words
     never count, nor do null and empty texts. Equal rows with one id count as one document; other
     columns are ignored; an empty table gives an empty one.
     """
-    lines = lines_of(documents)
-    levels = frequency_levels(lines)
-    keyed = written(prefixes_of(lines, levels), "line-prefixes")
-    firsts = written(keyed.groupBy("set_key").agg(F.min("at").alias("first")), "first-lines")
-    meeting = written(meeting_lines(keyed, firsts), "meeting-lines")
+    lines = lines_of(documents, max(1, min_words))
+    keyed = written(signed_lines(lines, frequency_levels(lines)), "signed-lines")
+    first = F.min(F.struct("at", "n", "low", "high", "prefix")).alias("first")
+    sets = written(keyed.groupBy("set_key").agg(first).select("set_key", "first.*"), "line-sets")
+    partnered = sets.join(sets_with_a_partner(sets), "set_key", "left_semi")
+    meeting = written(meeting_lines(partnered), "meeting-lines")
 
     chosen = meeting.select("at", "set_key").distinct()
-    texts = likely_among(lines, chosen, "at").join(chosen, "at").select("set_key", "line")
-    texts = written(texts.dropDuplicates(["set_key"]), "shared-lines")
+    words = likely_among(lines, chosen, "at").join(chosen, "at").select("set_key", F.array_distinct("words").alias("words"))
+    words = written(words.dropDuplicates(["set_key"]), "shared-lines")
 
     with_head = meeting.where((F.col("set_key") != F.col("head.set_key")) & could_match("", "head."))
-    heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), texts)
+    heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), words)
     settled = written(heads, "like-the-first")
 
     later = meeting.drop("head").join(settled, "set_key", "left_anti").alias("later")
@@ -138,15 +172,16 @@ def find_duplicate_lines(documents: DataFrame) -> DataFrame:
         (F.col("sooner.at") < F.col("later.at")) & could_match("later.", "sooner.")
     )
     others = alike(
-        pairs.select(F.col("later.set_key").alias("set_key"), F.col("sooner.set_key").alias("earlier")).distinct(), texts
+        pairs.select(F.col("later.set_key").alias("set_key"), F.col("sooner.set_key").alias("earlier")).distinct(), words
     )
     matches = (
         settled.unionByName(others)
-        .join(firsts.select(F.col("set_key").alias("earlier"), F.col("first").alias("match")), "earlier")
+        .join(sets.select(F.col("set_key").alias("earlier"), F.col("at").alias("match")), "earlier")
         .groupBy("set_key")
         .agg(F.min("match").alias("match"))
     )
-    found = keyed.select("at", "set_key").join(firsts.join(matches, "set_key", "left"), "set_key")
+    earliest = sets.select("set_key", F.col("at").alias("first")).join(matches, "set_key", "left")
+    found = keyed.select("at", "set_key").join(earliest, "set_key")
     source = F.coalesce("match", "first")
     return found.where(source < F.col("at")).select(
         "at.doc_id", "at.line", source["doc_id"].alias("earlier_doc_id"), source["line"].alias("earlier_line")
