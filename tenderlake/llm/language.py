@@ -28,18 +28,18 @@ SEED = 20_240
 TRAINING_TEXTS = 10_000
 #: Texts whose profiles are computed in one matrix product.
 PROFILED = 64
+#: Trigrams whose vectors are held at once, in 4 bytes for each dimension.
+BOUND = 8192
 
 
-def symbol_table() -> np.ndarray:
-    """The symbol of each code point of the basic plane: 0 for what is no letter.
+def symbol_of(code: int) -> int:
+    """The symbol of a code point: 0 for what is no letter.
 
     Letters of basic Latin and Latin-1 have symbols of their own; all others share the rest.
     """
-    symbols = np.zeros(1 << 16, dtype=np.int32)
-    for code in range(1 << 16):
-        if chr(code).isalpha():
-            symbols[code] = code - 96 if 97 <= code <= 122 else code - 196 if 223 <= code < 256 else 60 + code % 68
-    return symbols
+    if not chr(code).isalpha():
+        return 0
+    return code - 96 if 97 <= code <= 122 else code - 196 if 223 <= code < 256 else 60 + code % 68
 
 
 class Profiler:
@@ -49,28 +49,30 @@ class Profiler:
         letters = np.random.default_rng(SEED).choice(np.array([-1, 1], dtype=np.int8), (SYMBOLS, DIMENSIONS))
         letters[0] = 1  # a word's edge leaves the other letters' vectors as they are
         self.places = [np.roll(letters, place, axis=1) for place in range(3)]
-        self.symbols = symbol_table()
+        self.symbols = np.array([symbol_of(code) for code in range(1 << 16)], dtype=np.int32)
 
     def profiles(self, texts: list[str]) -> np.ndarray:
         """One row for each text: the sum of its trigrams' bound vectors."""
-        joined = "\0\0".join(texts).lower() if texts else ""
+        lowered = [text.lower() for text in texts]
+        # Two breaks around every text: its profile doesn't depend on the texts beside it.
+        joined = "\0\0".join(["", *lowered, ""])
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         symbols = self.symbols[np.minimum(codes, 0xFFFF)]
-        # Lower-casing can lengthen a text, so texts are found again by the breaks between them.
-        breaks = np.flatnonzero((codes[:-1] == 0) & (codes[1:] == 0)) if len(texts) > 1 else np.zeros(0, int)
-        if len(breaks) != len(texts) - 1:  # a text that holds null characters itself
-            return np.concatenate([self.profiles([text.replace("\0", " ")]) for text in texts])
-        owner = np.searchsorted(breaks, np.arange(len(symbols) - 2), side="right") if len(symbols) > 2 else np.zeros(0, int)
+        for place in np.flatnonzero(codes > 0xFFFF):
+            symbols[place] = symbol_of(int(codes[place]))
+        owner = np.repeat(np.arange(len(texts)), [len(text) + 2 for text in lowered])
+        owner = np.append(0, owner)[: len(symbols) - 2]  # by the place of a trigram's first character
         trigrams = (symbols[:-2] << 14) | (symbols[1:-1] << 7) | symbols[2:]
         inside = (trigrams & 0x3F80) != 0  # the middle one is a letter
-        trigrams, owner = trigrams[inside], owner[inside]
-        present = np.flatnonzero(np.bincount(trigrams, minlength=1)) if len(trigrams) else np.zeros(0, int)
-        number = np.zeros(1 << 21, dtype=np.int32)
-        number[present] = np.arange(len(present))
-        cells = np.bincount(owner * len(present) + number[trigrams], minlength=len(texts) * len(present))
+        present, number = np.unique(trigrams[inside], return_inverse=True)
+        cells = np.bincount(owner[inside] * len(present) + number, minlength=len(texts) * len(present))
         counts = cells.reshape(len(texts), len(present)).astype(np.float32)
-        bound = self.places[2][present >> 14] * self.places[1][(present >> 7) & 127] * self.places[0][present & 127]
-        return counts @ bound.astype(np.float32)
+        found = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
+        for first in range(0, len(present), BOUND):
+            some = present[first : first + BOUND]
+            bound = self.places[2][some >> 14] * self.places[1][(some >> 7) & 127] * self.places[0][some & 127]
+            found += counts[:, first : first + BOUND] @ bound.astype(np.float32)
+        return found
 
 
 _profiler: list[Profiler] = []

@@ -15,4 +15,4 @@ def fold_of(doc_id: str | Column, folds: int) -> Column:
 def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     """About ``bound`` of the rows, drawn by a hash of ``key``; all rows if there are fewer."""
     share = min(1.0, bound / max(1, rows.count()))
-    return rows if share == 1.0 else rows.where(F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows if share == 1.0 else rows.where(F.shiftrightunsigned(F.xxhash64(key, F.lit(7)), 1) < int(share * 2**63))

@@ -35,13 +35,14 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE, MIN_ACCESS = 8, 16
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+#: Characters of base64 that the shortest secret takes, ``token:`` and a value of eight characters.
+#: A shorter line continues base64 but doesn't begin it.
+MIN_BASE64 = 19
 #: Base64 on one line or more, as mail and the ``base64`` command break it.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_BASE64},}}(?:\r?\n[A-Za-z0-9+/_-]+)*={{0,2}}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-#: A shorter line continues base64 but doesn't begin it.
-MIN_BASE64 = 20
-#: Compressed data is unpacked up to so many bytes, against data made to exhaust memory.
-MAX_UNPACKED = 16 << 20
+#: Compressed data is unpacked and scanned in windows of so many bytes, which share some characters.
+WINDOW, OVERLAP = 1 << 20, 4096
 REDACTED = "[REDACTED]"
 
 
@@ -106,14 +107,21 @@ def is_packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0
 
 
-def unpacked(data: bytes) -> bytes:
-    """Zlib or gzip data unpacked; other data as it is."""
-    if is_packed(data):
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """Zlib or gzip data unpacked window by window; other data as it is."""
+    stream, given = zlib.decompressobj(wbits=47), False
+    rest = data
+    while is_packed(data) and not stream.eof:
         try:
-            return zlib.decompressobj(wbits=47).decompress(data, MAX_UNPACKED)
+            piece = stream.decompress(rest, WINDOW)
         except zlib.error:
-            return data
-    return data
+            break
+        if not piece:
+            return
+        given, rest = True, stream.unconsumed_tail
+        yield piece
+    if not given:
+        yield data
 
 
 def decoded(run: str) -> bytes:
@@ -133,7 +141,7 @@ def packed_lines(lines: list[str]) -> int:
         data, left = decoded(left[:whole]), left[whole:]
         try:
             while data and not stream.eof:
-                stream.decompress(data, MAX_UNPACKED)
+                stream.decompress(data, WINDOW)
                 data = stream.unconsumed_tail
         except zlib.error:
             return number
@@ -176,13 +184,19 @@ def base64_runs(text: str) -> Iterator[tuple[int, int]]:
             at += taken
 
 
-def decoded_text(run: str) -> str | None:
-    """The text inside a run of base64; None if it holds none."""
+def decoded_texts(run: str) -> Iterator[str]:
+    """The text inside a run of base64, in windows if it is long; nothing if it holds none."""
+    decoder, shared = codecs.getincrementaldecoder("utf-8")(), ""
     try:
-        data = decoded(run)
-        return unpacked(data).decode("utf-8")
+        pieces = unpacked(decoded(run))
+        piece = next(pieces, b"")
+        while piece:
+            after = next(pieces, b"")
+            text = shared + decoder.decode(piece, final=not after)
+            yield text
+            piece, shared = after, text[-OVERLAP:]
     except (binascii.Error, UnicodeDecodeError):
-        return None
+        return
 
 
 def layers_below(layer: Layer) -> Iterator[Layer]:
@@ -190,8 +204,8 @@ def layers_below(layer: Layer) -> Iterator[Layer]:
     if ("%" in layer.text or "\\" in layer.text) and (plain := without_escapes(layer)):
         yield plain
     for start, end in base64_runs(layer.text):
-        if text := decoded_text(layer.text[start:end]):
-            first, last = layer.starts[start], layer.ends[end - 1]
+        first, last = layer.starts[start], layer.ends[end - 1]
+        for text in decoded_texts(layer.text[start:end]):
             yield Layer(text, np.full(len(text), first), np.full(len(text), last))
 
 
@@ -200,17 +214,18 @@ def scan_layers(text: str) -> tuple[list[Span], list[Span]]:
     base = scan(text)
     found = set(base)
     places = np.arange(len(text) + 1)
-    work, seen = [Layer(text, places[:-1], places[1:])], {(text, 0, len(text))}
-    while work:
-        for layer in layers_below(work.pop()):
-            # A layer that unwraps to itself or to an earlier one ends here; copies elsewhere don't.
-            key = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
-            if key not in seen:
-                seen.add(key)
-                work.append(layer)
-                found.update(
-                    Span(int(layer.starts[s.start]), s.kind, int(layer.ends[s.end - 1])) for s in scan(layer.text)
-                )
+    work, seen = [layers_below(Layer(text, places[:-1], places[1:]))], {(hash(text), 0, len(text))}
+    while work:  # the innermost layer first, so that few are held at once
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        # A layer that unwraps to itself or to an earlier one ends here; copies elsewhere don't.
+        key = (hash(layer.text), int(layer.starts[0]), int(layer.ends[-1])) if layer.text else None
+        if key and key not in seen:
+            seen.add(key)
+            work.append(layers_below(layer))
+            found.update(Span(int(layer.starts[s.start]), s.kind, int(layer.ends[s.end - 1])) for s in scan(layer.text))
     return base, sorted(found)
 
 

@@ -58,7 +58,7 @@ def entries_of(text: str) -> set[str]:
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Weighted entries from rows of ``text`` and ``toxic`` (1 or 0).
 
-    Copies of a text count once; rows without text or label are left out.
+    Copies of a text count once, as toxic if any of them is; rows without text or label are left out.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
             )
 
     rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
-    rows = rows.withColumn("key", F.xxhash64("text")).dropDuplicates(["key"]).drop("key")
+    rows = rows.groupBy("text").agg(F.max("toxic").alias("toxic"))
     totals = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     clean_texts, toxic_texts = totals.get(0, 0), totals.get(1, 0)
     if not toxic_texts or not clean_texts:

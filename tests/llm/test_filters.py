@@ -6,13 +6,17 @@ import base64
 import gzip
 import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
+import numpy as np
 import pytest
 
-from tenderlake.llm.language import identify_languages, learn_prototypes
+from tenderlake.llm import secret_scan
+from tenderlake.llm.language import Profiler, identify_languages, learn_prototypes
 from tenderlake.llm.quality import judge_quality
+from tenderlake.llm.samples import bounded_sample, fold_of
 from tenderlake.llm.secret_scan import REDACTED, redact, redact_secrets, scan_layers, scan_secrets
 from tenderlake.llm.toxicity import Matcher, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.conftest import prose
@@ -39,6 +43,31 @@ def test_languages(spark, documents, no_documents):
     assert learn_prototypes(no_documents) == {}
 
 
+def test_a_profile_does_not_depend_on_the_texts_beside_it():
+    profiler = Profiler()
+    texts = ["ab", "", "un \0 mot", sentence("cc", 1), "\U00010400\U00010428", "z", "İi"]
+    alone = [profiler.profiles([text])[0] for text in texts]
+    for order in (texts, texts[::-1], [*texts[3:], *texts[:3]]):
+        for text, profile in zip(order, profiler.profiles(order), strict=True):
+            assert np.array_equal(profile, alone[texts.index(text)])
+    assert [bool(profile.any()) for profile in alone] == [True, False, True, True, True, True, True]
+
+
+def test_learning_and_holding_out_by_fold(spark):
+    rows = spark.range(3000).withColumn("fold", fold_of("id", 3)).collect()
+    assert all(row["fold"] == zlib.crc32(str(row["id"]).encode()) % 3 for row in rows)
+    sample = bounded_sample(spark.range(100_000), "id", 1000)
+    assert 800 < sample.count() < 1200 and bounded_sample(spark.range(10), "id", 10).count() == 10
+
+
+def test_a_text_with_two_labels_counts_as_toxic(spark):
+    rows = [(f"{sentence('aa', i)} {'grumblor ' * (i % 5 == 0)}", int(i % 5 == 0)) for i in range(400)]
+    copies = [(text, 0) for text, toxic in rows if toxic]
+    tables = [spark.createDataFrame(table, "text string, toxic int") for table in ([*rows, *copies], [*copies, *rows], rows)]
+    first, second, plain = map(learn_lexicon, tables)
+    assert first == second == plain and first
+
+
 def test_toxicity(spark, documents, no_documents):
     # Two words stand for insults; all texts are made up.
     rows = [(f"{sentence('aa', i)} {'grumblor snarfwit ' * (i % 5 == 0)}{sentence('bb', i)}", int(i % 5 == 0)) for i in range(400)]
@@ -90,6 +119,20 @@ def test_every_copy_of_a_wrapped_secret_is_found(kind):
     assert redact(text) == f"One {REDACTED} two {REDACTED} three."
 
 
+def test_secrets_behind_much_compressed_data(monkeypatch):
+    monkeypatch.setattr(secret_scan, "WINDOW", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 50)
+    for before in range(2960, 3040, 7):  # around the border of two windows, which may cut a character
+        run = wrapped("é" * (before // 2) + "\n" + SECRET + " " + "x " * 2000)["zipped"]
+        assert redact(f"Then {run} follows.") == f"Then {REDACTED} follows."
+
+
+def test_the_shortest_wrapped_secret():
+    # Made up for the test.
+    run = base64.b64encode(b"token:12345678").decode()
+    assert redact(f"a {run} b") == f"a {REDACTED} b"
+
+
 def test_a_secret_inside_two_different_layers_is_found_in_both():
     inner = wrapped(SECRET)["base64"]
     outer = [base64.b64encode(f"{word} {inner}".encode()).decode() for word in ("first", "second")]
