@@ -3,6 +3,9 @@
 The stages run in order. Each one works on all documents that the one before has kept, and its
 result is written to the shared work folder and read again, so a lost executor never costs more
 than the stage at hand.
+
+Null and empty texts are no reason to drop a document; they pass all stages and are packed as an
+end mark. Of rows that repeat an id one is kept. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -36,10 +39,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id; those without an id all stay."""
+    """Of near-duplicate documents keep the one with the smallest id; those without an id all stay.
+
+    Of rows that repeat an id one stays, so equal rows don't survive as copies of each other.
+    """
     named = docs.where("doc_id is not null")
     kept = group_near_duplicates(named).where("component_id = doc_id").select("doc_id")
-    return named.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
