@@ -13,9 +13,8 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.components import written
 from tenderlake.llm.expressions import let, words_of
-from tenderlake.tables import read_table
+from tenderlake.tables import read_table, written
 
 #: What tells a document from others: rows that agree in both fail the same filters.
 KEY = ["doc_id", "text_key"]

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.membership import likely_among
-from tenderlake.llm.components import written
 from tenderlake.llm.expressions import SPACE
-from tenderlake.tables import read_table
+from tenderlake.tables import read_table, written
 
 #: Lines of fewer words are too short to tell and stay.
 MIN_WORDS = 5
@@ -101,10 +100,19 @@ def signed_lines(lines: DataFrame, levels: Column) -> DataFrame:
     )
 
 
+def prefix_tokens(sets: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``token`` of each prefix, with its place and the line's length in one number, ``placed``."""
+    tokens = sets.select(*columns, "n", "low", "high", F.posexplode("prefix").alias("place", "token"))
+    placed = F.call_function("shiftleft", F.col("n").cast("long"), F.lit(32)).bitwiseOR(F.col("place").cast("long"))
+    return tokens.select(*columns, "token", placed.alias("placed"), "low", "high")
+
+
 def could_match(one: str, other: str) -> Column:
     """Whether two lines can be alike that share the token at these places and none before."""
-    n, m = F.col(f"{one}n"), F.col(f"{other}n")
-    rest = F.least(n - F.col(f"{one}place"), m - F.col(f"{other}place"))
+    (n, here), (m, there) = (
+        (F.shiftright(f"{side}placed", 32), F.col(f"{side}placed").bitwiseAND(F.lit((1 << 32) - 1))) for side in (one, other)
+    )
+    rest = F.least(n - here, m - there)
     differing = F.lit(0)
     for half in ("low", "high"):
         differing = differing + F.bit_count(F.col(f"{one}{half}").bitwiseXOR(F.col(f"{other}{half}")))
@@ -117,7 +125,7 @@ def sets_with_a_partner(sets: DataFrame) -> DataFrame:
 
     A semi join: a set counts once, however many partners it has.
     """
-    held = sets.select("set_key", "n", "low", "high", F.posexplode("prefix").alias("place", "token"))
+    held = prefix_tokens(sets, "set_key")
     one, other = held.alias("one"), held.alias("other")
     another = (F.col("one.token") == F.col("other.token")) & (F.col("one.set_key") != F.col("other.set_key"))
     return one.join(other, another & could_match("one.", "other."), "left_semi").select("set_key").distinct()
@@ -126,13 +134,13 @@ def sets_with_a_partner(sets: DataFrame) -> DataFrame:
 def meeting_lines(sets: DataFrame) -> DataFrame:
     """Prefix tokens that several different token sets share.
 
-    Returns ``token``, ``set_key``, ``at`` (the set's first line), ``n`` (its tokens), ``place``
-    (of the token), its bitmap, and ``head``, the same of the earliest set with this token.
+    Returns the columns of :func:`prefix_tokens` with ``set_key`` and ``at``, the set's first line,
+    and ``head``, the same of the earliest set with this token.
     """
-    held = sets.select("at", "set_key", "n", "low", "high", F.posexplode("prefix").alias("place", "token"))
+    held = prefix_tokens(sets, "at", "set_key")
     same_token = Window.partitionBy("token")
     shared = held.dropDuplicates(["token", "set_key"]).withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
-    return shared.drop("sets").withColumn("head", F.min(F.struct("at", "set_key", "n", "place", "low", "high")).over(same_token))
+    return shared.drop("sets").withColumn("head", F.min(F.struct("at", "set_key", "placed", "low", "high")).over(same_token))
 
 
 def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:

@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.llm.components import written
 from tenderlake.llm.expressions import SPACE
-from tenderlake.tables import read_table
+from tenderlake.tables import read_table, written
 
 #: Words of a block. A small source has shorter ones, so that it has ``LEAST_BLOCKS`` of them.
 BLOCK_WORDS = 4096

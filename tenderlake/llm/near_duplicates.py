@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import in_small_batches, text_slices
-from tenderlake.llm.components import connected_components, written
+from tenderlake.functions.components import connected_components
 from tenderlake.llm.shingles import HASHED_BYTES, set_key, shingle_sets
-from tenderlake.tables import read_table
+from tenderlake.tables import read_table, written
 
 #: The similarity as a fraction: 3 / 4.
 ABOVE, BELOW = 3, 4
