@@ -15,10 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node that can be reached. Loops, repeated edges and nulls do no harm.
 
     Each round puts the nodes in an order and gives every node the name of the first among itself
-    and its neighbours; nodes of one name become one. In their own order, a star around its
-    smallest node is done at once. In a random one about half of the nodes remain, also of a long
-    chain. Every third round takes the first order, the others a new random one, so the rounds
-    grow with the logarithm of the longest chain. The names of all rounds, followed
+    and its neighbours; nodes of one name become one. In their own order, groups of nodes with
+    short ways between them are done in a few rounds. A long chain is not; in a random order about
+    half of its nodes remain. So after the first rounds every other one takes a new random order,
+    and the rounds grow with the logarithm of the longest chain. The names of all rounds, followed
     from the last one back, lead to the components. All steps are joins and aggregations: no task
     and no driver ever holds a component.
     """
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
         def placed(node: str, number: int = len(rounds)) -> F.Column:
-            place = F.xxhash64(node, F.lit(number)) if number % 3 else F.lit(0).cast("long")
+            place = F.xxhash64(node, F.lit(number)) if number > 4 and number % 2 else F.lit(0).cast("long")
             return F.struct(place.alias("place"), F.col(node).alias("node"))
 
         first = F.least(F.min(placed("b")), F.min(placed("a")))
