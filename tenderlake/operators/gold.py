@@ -87,8 +87,8 @@ def company_totals(lots: DataFrame, winners: DataFrame) -> DataFrame:
 def top_companies(totals: DataFrame, entities: DataFrame, k: int = 10) -> DataFrame:
     """The k companies with the most unflagged value over all years and procedures.
 
-    Only the k winners are joined to the entity names; that side is bounded
-    by ``k`` and is broadcast.
+    The k companies are written first. Their keys, bounded by ``k``, are
+    broadcast to pick out their names, so no other name is shuffled.
     """
     per_key = (
         totals.filter(F.col("company_key").isNotNull())
@@ -96,9 +96,11 @@ def top_companies(totals: DataFrame, entities: DataFrame, k: int = 10) -> DataFr
         .agg(F.sum("lots").cast("long").alias("lots"), F.sum("value").cast("decimal(24,4)").alias("value"))
     )
     top = per_key.orderBy(F.col("value").desc_nulls_last(), F.col("company_key").asc()).limit(k)
+    top = tables.written(top, "top-companies")
     names = entities.select(F.col("company_code").alias("company_key"), "name")
+    names = names.join(F.broadcast(top.select("company_key")), "company_key", "left_semi")
     return (
-        F.broadcast(top).join(names, "company_key", "left")
+        top.join(names, "company_key", "left")
         .select("company_key", F.when(F.col("company_key") != PERSONS_KEY, F.col("name")).alias("name"),
                 "lots", "value")
         .orderBy(F.col("value").desc_nulls_last(), F.col("company_key").asc())

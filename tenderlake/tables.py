@@ -56,6 +56,32 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+class Intermediates:
+    """Tables that one job writes for itself and deletes once it reads them no more.
+
+    Only folders that this object has written are ever deleted.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[tuple[DataFrame, str]] = []
+
+    def write(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`written`, and remembered."""
+        spark = rows.sparkSession
+        folder = fresh_folder(spark, label)
+        rows.write.parquet(folder)
+        table = spark.read.parquet(folder)
+        self._folders.append((table, folder))
+        return table
+
+    def delete(self, *tables: DataFrame) -> None:
+        """Delete the given tables. No result that is still to be computed may read them."""
+        for table, folder in [pair for pair in self._folders if any(pair[0] is t for t in tables)]:
+            fs, path = _filesystem(table.sparkSession, folder)
+            fs.delete(path, True)
+            self._folders = [pair for pair in self._folders if pair[0] is not table]
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
