@@ -72,6 +72,17 @@ def as_text(print_: Column) -> Column:
     return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), BITS // 4, "0")), "")
 
 
+def smaller_bounds(bounds: list[int], value: str) -> Column:
+    """How many of the sorted ``bounds`` are below a value, found by halving the range; 0 for a null."""
+    limits = F.lit(bounds)
+    steps = F.lit([1 << n for n in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: F.when(F.get(limits, found + step - 1) < F.col(value), found + step).otherwise(found),
+    )
+
+
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the row that follows by descending ``doc_id``; the first follows the last.
 
@@ -81,10 +92,11 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     blocks = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx("doc_id", [(n + 1) / blocks for n in range(blocks)])).first()[0]
+    shares = [(n + 1) / blocks for n in range(blocks)]
+    cuts = rows.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * blocks))).first()[0]
     bounds = sorted(set(cuts or [0]))
     limits = F.lit(bounds)
-    block = F.size(F.filter(limits, lambda bound: bound < F.col("doc_id")))
+    block = smaller_bounds(bounds, "doc_id")
     places = let(
         block,
         lambda own: F.when(
