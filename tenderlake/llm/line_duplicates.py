@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.membership import likely_among
 from tenderlake.llm.expressions import SPACE
-from tenderlake.tables import read_table, written
+from tenderlake.tables import Intermediates, read_table, written
 
 #: Lines of fewer words are too short to tell and stay.
 MIN_WORDS = 5
@@ -161,19 +161,22 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     columns are ignored; an empty table gives an empty one.
     """
     lines = lines_of(documents, max(1, min_words))
-    keyed = written(signed_lines(lines, frequency_levels(lines)), "signed-lines")
+    work = Intermediates()
+    signed = work.write(signed_lines(lines, frequency_levels(lines)), "signed-lines")
     first = F.min(F.struct("at", "n", "low", "high", "prefix")).alias("first")
-    sets = written(keyed.groupBy("set_key").agg(first).select("set_key", "first.*"), "line-sets")
+    sets = work.write(signed.groupBy("set_key").agg(first).select("set_key", "first.*"), "line-sets")
+    keyed = written(signed.select("at", "set_key"), "keyed-lines")
+    work.delete(signed)
     partnered = sets.join(sets_with_a_partner(sets), "set_key", "left_semi")
-    meeting = written(meeting_lines(partnered), "meeting-lines")
+    meeting = work.write(meeting_lines(partnered), "meeting-lines")
 
     chosen = meeting.select("at", "set_key").distinct()
     words = likely_among(lines, chosen, "at").join(chosen, "at").select("set_key", F.array_distinct("words").alias("words"))
-    words = written(words.dropDuplicates(["set_key"]), "shared-lines")
+    words = work.write(words.dropDuplicates(["set_key"]), "shared-lines")
 
     with_head = meeting.where((F.col("set_key") != F.col("head.set_key")) & could_match("", "head."))
     heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), words)
-    settled = written(heads, "like-the-first")
+    settled = work.write(heads, "like-the-first")
 
     later = meeting.drop("head").join(settled, "set_key", "left_anti").alias("later")
     pairs = later.join(meeting.alias("sooner"), "token").where(
@@ -189,6 +192,8 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
         .agg(F.min("match").alias("match"))
     )
     earliest = sets.select("set_key", F.col("at").alias("first")).join(matches, "set_key", "left")
+    earliest = written(earliest, "earliest-lines")
+    work.delete(sets, meeting, words, settled)
     found = keyed.select("at", "set_key").join(earliest, "set_key")
     source = F.coalesce("match", "first")
     return found.where(source < F.col("at")).select(
