@@ -21,13 +21,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import in_small_batches, text_slices
 from tenderlake.functions.components import connected_components
 from tenderlake.llm.shingles import HASHED_BYTES, set_key, shingle_sets
-from tenderlake.tables import read_table, written
+from tenderlake.tables import Intermediates, read_table, written
 
 #: The similarity as a fraction: 3 / 4.
 ABOVE, BELOW = 3, 4
@@ -147,9 +147,12 @@ def candidate_groups(shared: DataFrame, representatives: DataFrame) -> DataFrame
         {"found": F.count("*").over(of_set), "place": F.row_number().over(of_set.orderBy("sets", "hash"))}
     )
     kept = ranked.where(F.col("place") <= F.col("found") - needed + 1).select("set_key", "hash")
-    kept = written(kept.join(representatives, "set_key").select("node", "hash"), "shared-hashes")
+    work = Intermediates()
+    kept = work.write(kept.join(representatives, "set_key").select("node", "hash"), "shared-hashes")
     hubs = kept.groupBy("hash").agg(F.min("node").alias("hub"))
-    return connected_components(kept.join(hubs, "hash").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    groups = connected_components(kept.join(hubs, "hash").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    work.delete(kept)
+    return groups
 
 
 def possible(nodes: DataFrame) -> np.ndarray:
@@ -232,22 +235,46 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def find_links(groups: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links between representatives: pairs ``a``, ``b`` that connect all near duplicates.
+def search_tasks(groups: DataFrame) -> DataFrame:
+    """The tasks in which each ``node`` is searched: ``task``, and ``one`` and ``other`` part of its group.
 
-    Small groups share a task. A large one is cut into parts, and each pair of parts is searched
-    by itself, so memory stays bounded however large the group is.
+    Takes ``node``, ``component`` and the size ``n`` of its set. Small groups share a task. The
+    sets of a large one are put into classes whose sizes grow by a third, so linked sets lie in
+    the same class or in two neighbours. Classes are cut into parts, and each pair of parts that
+    may hold a link is a task, so memory stays bounded however large the group is.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / SEARCHED).cast("int").alias("parts"))
+    size_class = F.floor(F.log(F.col("n")) / float(np.log(BELOW / ABOVE))).cast("int")
+    nodes = groups.select("node", "component", size_class.alias("class"))
+    classes = nodes.groupBy("component", "class").agg(F.count("*").alias("sets"))
+    parts = F.struct("class", F.ceil(F.col("sets") / SEARCHED).cast("int"))
+    sizes = classes.groupBy("component").agg(  # a group has a few dozen classes
+        F.sum("sets").alias("sets"), F.map_from_entries(F.collect_list(parts)).alias("parts")
+    )
     tasks = max(1, groups.count() // SEARCHED)
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.struct(F.least(part, other).alias("one"), F.greatest(part, other).alias("other")),
+
+    def place(number: Column, part: Column) -> Column:
+        return F.struct(number.alias("class"), part.cast("int").alias("part"))
+
+    def parts_of(number: Column) -> Column:
+        count = F.coalesce(F.try_element_at("parts", number), F.lit(0))
+        all_parts = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda part: place(number, part - 1))
+        return F.slice(all_parts, F.lit(1), count)
+
+    own = place(F.col("class"), F.pmod(F.xxhash64("node"), F.try_element_at("parts", F.col("class"))))
+    near = F.concat(*[parts_of(F.col("class") + step) for step in (-1, 0, 1)])
+    pairs = F.transform(near, lambda other: F.struct(F.least(own, other).alias("one"), F.greatest(own, other).alias("other")))
+    alone = place(F.lit(-1), F.lit(0))
+    small = F.col("sets") <= SEARCHED
+    return nodes.join(sizes, "component").select(
+        "node",
+        F.when(small, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("task"),
+        F.when(small, F.array(F.struct(alone.alias("one"), alone.alias("other")))).otherwise(pairs).alias("pairs"),
     )
-    task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
-    nodes = groups.join(sizes, "component").select("node", "component", "parts")
-    sets = sets_of(documents, nodes).select("node", "hashes", task.alias("task"), F.explode(pairs).alias("pair"))
+
+
+def find_links(groups: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links between representatives: pairs ``a``, ``b`` that connect all near duplicates."""
+    sets = sets_of(documents, search_tasks(groups)).select("node", "hashes", "task", F.explode("pairs").alias("pair"))
 
     def search(rows: pa.Table) -> pa.Table:
         nodes = rows.column("node").to_numpy()
@@ -273,10 +300,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = written(summarise(documents), "set-keys")
     keyed = summary.where("set_key is not null")
-    representatives = written(keyed.groupBy("set_key").agg(F.min("doc_id").alias("node")), "representatives")
+    representatives = keyed.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n"))
+    representatives = written(representatives, "representatives")
     total = summary.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = written(candidate_groups(shared_hashes(documents, total * 3 // 8), representatives), "groups")
+    groups = candidate_groups(shared_hashes(documents, total * 3 // 8), representatives.select("set_key", "node"))
+    work = Intermediates()
+    groups = work.write(groups.join(representatives.select("node", "n"), "node"), "groups")
     found = connected_components(find_links(groups, documents))
+    work.delete(groups)
     classes = representatives.join(found, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
     )

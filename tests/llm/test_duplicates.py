@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import near_duplicates
 from tenderlake.functions.components import connected_components
-from tenderlake.llm.fingerprints import compare_with_edits, containment, distinct_shingles, fingerprint
+from tenderlake.llm.fingerprints import compare_with_edits, containment, distinct_shingles, fingerprint, smaller_bounds
 from tenderlake.llm.line_duplicates import drop_duplicate_lines, find_duplicate_lines
 
 LOWER = {code: code + 32 for code in range(65, 91)}
@@ -57,6 +57,25 @@ def test_large_groups_are_searched_in_parts(spark, monkeypatch):
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found.collect()} == expected_groups(texts)
 
 
+def test_large_groups_of_texts_of_many_lengths(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    texts = {n: " ".join(words[: 5 + n * n // 8]) for n in range(56)}  # each text goes on where a shorter one ends
+    monkeypatch.setattr(near_duplicates, "SEARCHED", 4)
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found.collect()} == expected_groups(texts)
+
+
+def test_linked_sizes_meet_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SEARCHED", 20)
+    groups = spark.createDataFrame([(n, 0, n) for n in range(1, 300)], "node long, component long, n long")
+    tasks = {}
+    for row in near_duplicates.search_tasks(groups).collect():
+        tasks[row["node"]] = {(row["task"], pair) for pair in row["pairs"]}
+    pairs = combinations(tasks, 2)
+    assert all(tasks[a] & tasks[b] for a, b in pairs if 4 * min(a, b) >= 3 * max(a, b))
+    assert not tasks[100] & tasks[299]  # sets of very different size need no comparison
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_linked_sets_connect_what_links_connect(seed):
     numbers = np.random.default_rng(seed)
@@ -110,6 +129,12 @@ def test_a_line_with_one_changed_word_is_a_duplicate(spark):
     assert [tuple(row) for row in found.collect()] == [(1, 0, 0, 0)]
 
 
+@pytest.mark.parametrize("bounds", [[0], [3, 5], [-4, 0, 7], [1, 2, 4, 8, 16, 32, 64], list(range(0, 90, 3))])
+def test_blocks_by_halving(spark, bounds):
+    found = spark.range(-10, 100).select("id", smaller_bounds(bounds, "id").alias("block")).collect()
+    assert all(row["block"] == sum(bound < row["id"] for bound in bounds) for row in found)
+
+
 def test_fingerprints_estimate_likeness(documents, texts, no_documents):
     rows = {row["doc_id"]: row for row in compare_with_edits(documents.dropDuplicates(["doc_id"])).collect()}
     order = sorted(texts, reverse=True)
