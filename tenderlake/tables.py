@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark deletes the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table, ``<root>/<name>.parquet``.
@@ -49,10 +52,28 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def _write(rows: DataFrame, folder: str) -> None:
+    """Write rows, and free the disk space of the shuffles behind them at once.
+
+    Spark otherwise keeps these files until the driver happens to collect garbage, so a job of
+    many steps would hold the shuffles of all of them.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP, None)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        if before is None:
+            settings.unset(SHUFFLE_CLEANUP)
+        else:
+            settings.set(SHUFFLE_CLEANUP, before)
+
+
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Rows written to the shared work folder and read again, so later steps don't repeat them."""
     folder = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    _write(rows, folder)
     return rows.sparkSession.read.parquet(folder)
 
 
@@ -69,7 +90,7 @@ class Intermediates:
         """Like :func:`written`, and remembered."""
         spark = rows.sparkSession
         folder = fresh_folder(spark, label)
-        rows.write.parquet(folder)
+        _write(rows, folder)
         table = spark.read.parquet(folder)
         self._folders.append((table, folder))
         return table
