@@ -39,18 +39,22 @@ def line_words(line: str) -> Column:
     return F.array_remove(F.when(other, F.split(line, SPACE)).otherwise(F.split(line, " ")), "")
 
 
-def lines_of(documents: DataFrame, min_words: int) -> DataFrame:
-    """``at`` (document and line number, from 0) and hashed ``words`` of every line long enough to compare."""
+def lines_of(documents: DataFrame) -> DataFrame:
+    """``at`` (document and line number, from 0) and text of every ``line``."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    hashes = F.transform(line_words("line"), lambda word: F.xxhash64(word))
-    lines = lines.select(F.struct("doc_id", F.col("number").alias("line")).alias("at"), F.explode(F.array(hashes)).alias("words"))
-    return lines.where(F.size("words") >= min_words)
+    return lines.select(F.struct("doc_id", F.col("number").alias("line")).alias("at"), "line")
+
+
+def hashed_words(lines: DataFrame, min_words: int) -> DataFrame:
+    """``at`` and hashed ``words`` of the lines that are long enough to compare."""
+    words = lines.select("at", F.explode(F.array(line_words("line"))).alias("words")).where(F.size("words") >= min_words)
+    return words.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
 
 
 def frequency_levels(lines: DataFrame) -> Column:
     """The binary logarithm of each counter's word count, as a constant with one character for each."""
-    words = lines.select(F.explode("words").alias("hash"))
-    counts = words.groupBy(F.col("hash").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count()
+    words = lines.select(F.explode(line_words("line")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")).count()
     held = counts.select(F.col("counter").cast("int"), F.ceil(F.log2("count")).cast("int").alias("level")).toArrow()
     levels = np.full(COUNTERS, LEVEL_0, dtype=np.uint8)  # at most COUNTERS rows of 8 bytes were fetched
     levels[held.column("counter").to_numpy()] += held.column("level").to_numpy().astype(np.uint8)
@@ -160,18 +164,20 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     never count, nor do null and empty texts. Equal rows with one id count as one document; other
     columns are ignored; an empty table gives an empty one.
     """
-    lines = lines_of(documents, max(1, min_words))
+    lines, min_words = lines_of(documents), max(1, min_words)
     work = Intermediates()
-    signed = work.write(signed_lines(lines, frequency_levels(lines)), "signed-lines")
+    signed = work.write(signed_lines(hashed_words(lines, min_words), frequency_levels(lines)), "signed-lines")
     first = F.min(F.struct("at", "n", "low", "high", "prefix")).alias("first")
     sets = work.write(signed.groupBy("set_key").agg(first).select("set_key", "first.*"), "line-sets")
     keyed = written(signed.select("at", "set_key"), "keyed-lines")
     work.delete(signed)
-    partnered = sets.join(sets_with_a_partner(sets), "set_key", "left_semi")
-    meeting = work.write(meeting_lines(partnered), "meeting-lines")
+    partnered = work.write(sets_with_a_partner(sets), "partnered-sets")
+    left = likely_among(sets, partnered, "set_key").join(partnered, "set_key", "left_semi")
+    meeting = work.write(meeting_lines(left), "meeting-lines")
 
     chosen = meeting.select("at", "set_key").distinct()
-    words = likely_among(lines, chosen, "at").join(chosen, "at").select("set_key", F.array_distinct("words").alias("words"))
+    words = hashed_words(likely_among(lines, chosen, "at"), min_words).join(chosen, "at")
+    words = words.select("set_key", F.array_distinct("words").alias("words"))
     words = work.write(words.dropDuplicates(["set_key"]), "shared-lines")
 
     with_head = meeting.where((F.col("set_key") != F.col("head.set_key")) & could_match("", "head."))
@@ -193,7 +199,7 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     )
     earliest = sets.select("set_key", F.col("at").alias("first")).join(matches, "set_key", "left")
     earliest = written(earliest, "earliest-lines")
-    work.delete(sets, meeting, words, settled)
+    work.delete(sets, partnered, meeting, words, settled)
     found = keyed.select("at", "set_key").join(earliest, "set_key")
     source = F.coalesce("match", "first")
     return found.where(source < F.col("at")).select(
