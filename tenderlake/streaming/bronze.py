@@ -25,13 +25,12 @@ from tenderlake.sources import archives as A
 
 def archive_table_stream(spark: SparkSession, folder: str, pattern: str = "archives.parquet",
                          files_per_batch: int = 1) -> DataFrame:
-    """Archive rows (path, modification_time, length, content) from Parquet files as they land."""
-    return (
-        spark.readStream.schema(ARCHIVE_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Archive rows (path, modification_time, length, content) from Parquet files as they land.
+
+    What matches ``pattern`` is a Parquet file, or a folder of them as Spark writes a table.
+    """
+    either = os.path.join(folder, "{" + pattern + "}")  # a stream reads a single file only by a glob
+    return spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(either)
 
 
 def mirror_stream(spark: SparkSession, mirror_dir: str, files_per_batch: int = 8) -> DataFrame:

@@ -35,6 +35,19 @@ def test_bronze_stream_equals_batch_and_rerun_adds_nothing(spark, data_dir, tmp_
     assert {"not_zip", "many_members", "no_member"} <= reasons
 
 
+def test_bronze_stream_reads_a_table_of_several_files(spark, data_dir, tmp_path):
+    archives = spark.read.parquet(os.path.join(data_dir, "sf0.01", "archives.parquet"))
+    table, out = str(tmp_path / "in" / "archives.parquet"), str(tmp_path)
+    archives.repartition(3, "path").write.parquet(table)
+    source = B.archive_table_stream(spark, str(tmp_path / "in"))
+    B.ingest_bronze(source, out + "/bronze", out + "/rejects", out + "/ckpt")
+    expected = L.to_bronze(A.read_contract_archives(archives))
+    assert same_rows(B.read_bronze(spark, out + "/bronze"), expected)
+    archives.limit(0).write.mode("append").parquet(table)
+    B.ingest_bronze(source, out + "/bronze", out + "/rejects", out + "/ckpt")
+    assert same_rows(B.read_bronze(spark, out + "/bronze"), expected)
+
+
 def test_upsert_stream_in_any_order_with_replays_equals_merge(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "odd")
     rows = spark.read.parquet(os.path.join(root, "cig_rows.parquet"))
