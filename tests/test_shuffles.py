@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.membership import likely_among, surely_not_among
 from tenderlake.operators import layers as L
+from tenderlake.operators.history import withdrawn_values
 from tenderlake.operators.profiling import file_overview
 from tenderlake.schemas import CONTRACT_ROW_SCHEMA
 from tests.test_tables import shuffle_files
@@ -37,6 +38,12 @@ def test_lots_of_one_row_are_merged_without_a_shuffle(spark, long_lots):
     assert merged.where("latest_src = 'b'").count() == 20
 
 
+def test_lots_of_one_file_stay_out_of_the_search_for_withdrawn_values(spark, long_lots):
+    found = withdrawn_values(L.bronze_main_rows(long_lots.withColumn("oggetto_gara", F.expr("if(src = 'a', 'x', null)"))))
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row)[1:] for row in found.collect()} == {("oggetto_gara", "a", "b")} and found.count() == 20
+
+
 def test_filter_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(100_000).select(F.col("id").cast("string").alias("key"), "id")
     wanted = rows.where("id % 100 = 0").select("key")
