@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from tenderlake.tables import SHUFFLE_CLEANUP, written
+from tenderlake.tables import OPEN_FILES, SHUFFLE_CLEANUP, settings_held, written
 
 
 def shuffle_files(spark) -> set[str]:
@@ -22,3 +22,12 @@ def test_written_tables_leave_no_shuffle_files(spark):
     assert not shuffle_files(spark) - before
     assert {row["count"] for row in counts.collect()} == {100}
     assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
+def test_rows_written_into_folders_are_not_sorted(spark, tmp_path):
+    rows = spark.range(20, numPartitions=1).selectExpr("id", "id % 2 as folder")
+    with settings_held(spark, OPEN_FILES):
+        rows.write.partitionBy("folder").parquet(str(tmp_path / "rows"))
+    assert spark.conf.get(*OPEN_FILES) == "0"
+    assert len(list(tmp_path.glob("rows/folder=*/*.parquet"))) == 2
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 20
