@@ -5,11 +5,11 @@ of the latest non-null version, so merging is taking a maximum: it is
 associative, commutative and idempotent. A file delivered twice, or files
 arriving out of order, give the same table as merging everything at once.
 
-Lots are dealt over buckets by a hash of their id. Each micro-batch reads and
-writes only the buckets of its own lots, in a folder named after the batch id;
-the table is the newest version of every bucket. A batch is complete once its
-``_SUCCESS`` marker exists. A restart re-runs an unfinished batch from the same
-previous versions, so no file is counted twice.
+Lots are dealt over buckets by a hash of their id. Each micro-batch adds the
+states of its own lots, in a folder named after the batch id, and rewrites no
+others; readers take the maximum where several batches hold a lot. A batch is
+complete once its ``_SUCCESS`` marker exists. A restart re-runs an unfinished
+batch and replaces what it left, so no file is counted twice.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake import tables
-from tenderlake.operators.layers import MERGE_EXCLUDED, bronze_main_rows
+from tenderlake.functions.membership import likely_among, surely_not_among
+from tenderlake.operators.layers import MERGE_EXCLUDED, bronze_main_rows, repeated_lots
 from tenderlake.operators.versions import version_key
 from tenderlake.schemas import CONTRACT_ROW_SCHEMA
 
@@ -30,12 +31,10 @@ BUCKETS = 64
 
 
 def field_states(rows: DataFrame) -> DataFrame:
-    """Per lot, the (file order, value) state of every field, from raw contract rows."""
-    bronze = bronze_main_rows(rows)
-    fields = [c for c in bronze.columns if c not in MERGE_EXCLUDED]
-    bronze = bronze.withColumn("__vk", version_key("src"))
+    """Per lot, the (file order, value) state of every field, from typed main rows with their ``bucket``."""
+    fields = [c for c in rows.columns if c not in MERGE_EXCLUDED | {"bucket"}]
     vk = F.col("__vk")
-    return bronze.groupBy("cig").agg(
+    return rows.withColumn("__vk", version_key("src")).groupBy("bucket", "cig").agg(
         *[F.max(F.when(F.col(c).isNotNull(), F.struct(vk.alias("k"), F.col(c).alias("v")))).alias(c) for c in fields],
         F.max(vk).alias("latest"),
     )
@@ -52,33 +51,26 @@ def bucket_of(cig: str, buckets: int) -> Column:
     return F.concat(F.pmod(F.xxhash64(cig), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
-def latest_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[str, str]:
-    """The folder with the newest version of every bucket, of batches older than ``before`` when given."""
-    batches = [int(name.removeprefix(BATCH_PREFIX)) for name in tables.list_names(spark, table_dir) if name.startswith(BATCH_PREFIX)]
-    found = {}
-    for batch in sorted(batches):
-        folder = os.path.join(table_dir, f"{BATCH_PREFIX}{batch}")
-        if (before is None or batch < before) and tables.path_exists(spark, os.path.join(folder, "_SUCCESS")):
-            names = [name for name in tables.list_names(spark, folder) if name.startswith(BUCKET_PREFIX)]
-            found |= {name.removeprefix(BUCKET_PREFIX): os.path.join(folder, name) for name in names}
+def stored_buckets(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders of all buckets that complete batches have written."""
+    found = []
+    for name in tables.list_names(spark, table_dir):
+        folder = os.path.join(table_dir, name)
+        if name.startswith(BATCH_PREFIX) and tables.path_exists(spark, os.path.join(folder, "_SUCCESS")):
+            found += [os.path.join(folder, b) for b in tables.list_names(spark, folder) if b.startswith(BUCKET_PREFIX)]
     return found
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, buckets: int = BUCKETS) -> None:
-    """Merge contract rows into the buckets of their lots; ``buckets`` stays the same for a table."""
-    spark = batch.sparkSession
-    held = latest_buckets(spark, table_dir, before=batch_id)
-    if any(not name.endswith(f"-of-{buckets}") for name in held):
+    """Merge contract rows into the table of current lots; ``buckets`` stays the same for a table.
+
+    Rows are shuffled once, as they are, and become states in the task that writes their bucket.
+    """
+    if any(not folder.endswith(f"-of-{buckets}") for folder in stored_buckets(batch.sparkSession, table_dir)):
         raise ValueError(f"{table_dir} has another number of buckets than {buckets}")
-    touched = batch.filter(F.col("flag_prevalente") == "1").select(bucket_of("cig", buckets).alias("bucket")).distinct()
-    folders = [held[row["bucket"]] for row in touched.collect() if row["bucket"] in held]  # at most one per bucket
-    states = field_states(batch)
-    if folders:
-        states = spark.read.schema(states.schema).parquet(*folders).unionByName(states)
-    states = states.withColumn("bucket", bucket_of("cig", buckets)).repartition("bucket")
-    fields = [c for c in states.columns if c not in ("bucket", "cig")]
-    merged = states.groupBy("bucket", "cig").agg(*[F.max(c).alias(c) for c in fields])
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id}"))
+    rows = bronze_main_rows(batch).withColumn("bucket", bucket_of("cig", buckets)).repartition("bucket")
+    field_states(rows).write.mode("overwrite").partitionBy("bucket").parquet(
+        os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id}"))
 
 
 def contract_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -103,7 +95,12 @@ def upsert_stream(source: DataFrame, table_dir: str, checkpoint_dir: str, bucket
 
 
 def read_current_lots(spark: SparkSession, table_dir: str) -> DataFrame:
-    folders = latest_buckets(spark, table_dir).values()
+    """The current lots; only those that several batches hold are merged here."""
+    folders = stored_buckets(spark, table_dir)
     if not folders:
         raise FileNotFoundError(f"no completed batch under {table_dir}")
-    return current_lots(spark.read.parquet(*folders))
+    states = spark.read.parquet(*folders)
+    repeated = repeated_lots(states)
+    merged = likely_among(states, repeated, "cig").groupBy("cig").agg(
+        *[F.max(c).alias(c) for c in states.columns if c != "cig"])
+    return current_lots(merged.unionByName(surely_not_among(states, repeated, "cig")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators import layers as L
 from tenderlake.operators.versions import version_key
+from tenderlake.schemas import CONTRACT_ROW_SCHEMA
 from tenderlake.sources import archives as A
 from tenderlake.streaming import bronze as B
 from tenderlake.streaming import snapshots as S
@@ -84,6 +85,17 @@ def test_a_batch_with_one_lot_rewrites_one_bucket(spark, data_dir, tmp_path):
         U.upsert_batch(rows, 3, table, buckets=9)
 
 
+def test_a_batch_writes_only_its_own_lots(spark, tmp_path):
+    given = {"flag_prevalente": "1", "src": "20260901-cig_csv", "ESITO": "a"}
+    rows = spark.createDataFrame(
+        [tuple({**given, "cig": str(lot)}.get(c) for c in CONTRACT_ROW_SCHEMA.names) for lot in range(20)], CONTRACT_ROW_SCHEMA)
+    U.upsert_batch(rows, 0, str(tmp_path), buckets=1)
+    U.upsert_batch(rows.where("cig = '7'").withColumns({"src": F.lit("20261001-cig_csv"), "ESITO": F.lit("b")}), 1, str(tmp_path), buckets=1)
+    assert spark.read.parquet(str(tmp_path / "batch=1")).count() == 1
+    current = U.read_current_lots(spark, str(tmp_path))
+    assert current.count() == 20 and [row["cig"] for row in current.where("esito = 'B'").collect()] == ["7"]
+
+
 def test_republished_files_replace_their_rows(spark, tmp_path):
     def deliver(path, text):
         (tmp_path / "landing" / path).parent.mkdir(parents=True)
