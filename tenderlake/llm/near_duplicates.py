@@ -33,8 +33,10 @@ from tenderlake.tables import Intermediates, read_table, written
 ABOVE, BELOW = 3, 4
 #: Common hashes demanded of the prefixes: one for so many of the set.
 PER_COMMON = 8
-#: Hashes counted by one task, about, and sets searched by one task.
-COUNTED, SEARCHED = 2_000_000, 2_000
+#: Hashes counted at once, about, and sets searched by one task.
+COUNTED, SEARCHED = 500_000, 2_000
+#: Hashes that a task gathers before it sends them, so that blocks don't get small as ranges get many.
+SENT = 500_000
 #: Bits of the filter that keeps most other documents from being hashed again (8 MB).
 FILTER_BITS = 1 << 26
 
@@ -67,6 +69,45 @@ def summarise(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").transform(in_small_batches).mapInArrow(hash_batches, "doc_id long, n_shingles long, set_key long")
 
 
+def in_several_sets(block: pa.Table) -> pa.Table:
+    """The hashes of a block that different sets have, with these sets.
+
+    Needs about twice the memory of the block.
+    """
+
+    def joined(column: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(data.as_buffer(), dtype=kind) for data in block.column(column)]
+
+    hashes = np.concatenate(joined("hashes", np.int64))
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    again = np.zeros(len(hashes) + 1, dtype=bool)
+    again[1:-1] = hashes[1:] == hashes[:-1]
+    again = again[1:] | again[:-1]
+    hashes, order = hashes[again], order[again]  # most hashes occur once and are done
+    owners, keys = joined("owners", np.uint32), joined("keys", np.int64)
+    first = np.cumsum([0, *map(len, keys)])
+    owners = np.concatenate([own + start for own, start in zip(owners, first[:-1], strict=True)])[order]
+    keys, sizes = np.concatenate(keys)[owners], np.concatenate(joined("sizes", np.int32))[owners]
+    order = np.lexsort((keys, hashes))
+    hashes, keys, sizes = hashes[order], keys[order], sizes[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (np.diff(hashes) != 0) | (np.diff(keys) != 0)  # copies in other tasks count once
+    hashes, keys, sizes = hashes[new], keys[new], sizes[new]
+    first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ 1))
+    sets = np.diff(np.append(first, len(hashes)))
+    sets = np.repeat(sets, sets)
+    several = sets > 1
+    return pa.table(
+        {
+            "set_key": keys[several],
+            "n": sizes[several].astype(np.int64),
+            "hash": hashes[several],
+            "sets": sets[several].astype(np.int64),
+        }
+    )
+
+
 def shared_hashes(documents: DataFrame, total: int) -> DataFrame:
     """The prefix hashes that two or more different sets have: ``set_key``, ``n``, ``hash``, ``sets``.
 
@@ -74,62 +115,43 @@ def shared_hashes(documents: DataFrame, total: int) -> DataFrame:
     """
     ranges = max(1, total // COUNTED)
 
+    def by_range(sets: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        sizes = np.array([size for size, _ in sets.values()], dtype=np.int32)
+        hashes = np.concatenate([prefix for _, prefix in sets.values()])
+        owners = np.repeat(np.arange(len(sets)), [len(prefix) for _, prefix in sets.values()])
+        place = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        cuts = np.searchsorted(place[order], np.arange(ranges + 1))
+        keys = np.array(list(sets), dtype=np.int64)
+        rows = []
+        for number in np.flatnonzero(np.diff(cuts)).tolist():
+            part = order[cuts[number] : cuts[number + 1]]
+            present, local = np.unique(owners[part], return_inverse=True)
+            held = (hashes[part], local.astype(np.uint32), keys[present], sizes[present])
+            rows.append((number, *(values.tobytes() for values in held)))
+        columns = [pa.array(column) for column in zip(*rows, strict=True)]
+        columns[0] = columns[0].cast(pa.int32())
+        return pa.RecordBatch.from_arrays(columns, names=["range", "hashes", "owners", "keys", "sizes"])
+
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = {}, 0
         for batch in text_slices(batches, limit=HASHED_BYTES):
-            sets = {set_key(s): s for s in shingle_sets(batch.column("text")) if len(s)}
-            if not sets:
-                continue
-            sizes = np.array([len(s) for s in sets.values()])
-            taken = np.minimum(sizes, sizes - least_shared(sizes) + common_in_prefix(sizes))
-            hashes = np.concatenate([s[:k] for s, k in zip(sets.values(), taken, strict=True)])
-            owners = np.repeat(np.arange(len(sets)), taken)
-            place = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(place, kind="stable")
-            cuts = np.searchsorted(place[order], np.arange(ranges + 1))
-            keys = np.array(list(sets), dtype=np.int64)
-            for number in np.flatnonzero(np.diff(cuts)).tolist():
-                part = order[cuts[number] : cuts[number + 1]]
-                present, local = np.unique(owners[part], return_inverse=True)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "range": pa.array([number], pa.int32()),
-                        "hashes": pa.array([hashes[part].tobytes()], pa.binary()),
-                        "owners": pa.array([local.astype(np.uint32).tobytes()], pa.binary()),
-                        "keys": pa.array([keys[present].tobytes()], pa.binary()),
-                        "sizes": pa.array([sizes[present].astype(np.int32).tobytes()], pa.binary()),
-                    }
-                )
-
-    def count(block: pa.Table) -> pa.Table:
-        hashes, keys, sizes = [], [], []
-        for row in zip(*(block.column(c).to_pylist() for c in ("hashes", "owners", "keys", "sizes")), strict=True):
-            owners = np.frombuffer(row[1], dtype=np.uint32)
-            hashes.append(np.frombuffer(row[0], dtype=np.int64))
-            keys.append(np.frombuffer(row[2], dtype=np.int64)[owners])
-            sizes.append(np.frombuffer(row[3], dtype=np.int32)[owners])
-        hashes, keys, sizes = map(np.concatenate, (hashes, keys, sizes))
-        order = np.lexsort((keys, hashes))
-        hashes, keys, sizes = hashes[order], keys[order], sizes[order]
-        new = np.ones(len(hashes), dtype=bool)
-        new[1:] = (np.diff(hashes) != 0) | (np.diff(keys) != 0)  # copies in other tasks count once
-        hashes, keys, sizes = hashes[new], keys[new], sizes[new]
-        first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] ^ 1))
-        sets = np.diff(np.append(first, len(hashes)))
-        sets = np.repeat(sets, sets)
-        several = sets > 1
-        return pa.table(
-            {
-                "set_key": keys[several],
-                "n": sizes[several].astype(np.int64),
-                "hash": hashes[several],
-                "sets": sets[several].astype(np.int64),
-            }
-        )
+            for hashes in shingle_sets(batch.column("text")):
+                size = len(hashes)
+                if size and (key := set_key(hashes)) not in sets:
+                    taken = min(size, size - least_shared(size) + common_in_prefix(size))
+                    sets[key] = size, hashes[:taken].copy()  # a view would keep the whole set
+                    held += taken
+            if held >= SENT:
+                yield by_range(sets)
+                sets, held = {}, 0
+        if sets:
+            yield by_range(sets)
 
     blocks = documents.select("text").transform(in_small_batches).mapInArrow(
         prefixes, "range int, hashes binary, owners binary, keys binary, sizes binary"
     )
-    return blocks.groupBy("range").applyInArrow(count, "set_key long, n long, hash long, sets long")
+    return blocks.groupBy("range").applyInArrow(in_several_sets, "set_key long, n long, hash long, sets long")
 
 
 def candidate_groups(shared: DataFrame, representatives: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,11 +50,35 @@ def test_near_duplicate_groups(documents, texts, no_documents):
     assert near_duplicates.group_near_duplicates(no_documents).count() == 0
 
 
+def test_counting_shared_hashes_takes_little_memory():
+    sets, size = 200, 2_000
+    hashes = np.random.default_rng(1).integers(0, 1 << 62, (sets, size))
+    hashes[:, 0] = 7  # the only one that all sets have
+    owners = np.repeat(np.arange(sets // 2, dtype=np.uint32), size)
+    halves = [slice(0, sets // 2), slice(sets // 2, sets)]
+    block = pa.table(
+        {
+            "hashes": [hashes[half].tobytes() for half in halves],
+            "owners": [owners.tobytes()] * 2,
+            "keys": [np.arange(sets)[half].tobytes() for half in halves],
+            "sizes": [np.full(sets // 2, size, dtype=np.int32).tobytes()] * 2,
+        }
+    )
+    tracemalloc.start()
+    try:
+        found = near_duplicates.in_several_sets(block)
+        assert tracemalloc.get_traced_memory()[1] < 3 * block.nbytes
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [{"set_key": key, "n": size, "hash": 7, "sets": sets} for key in range(sets)]
+
+
 def test_large_groups_are_searched_in_parts(spark, monkeypatch):
     words = [f"w{i}" for i in range(60)]
     texts = {i: " ".join([*words[:i], "new", *words[i + 1 :]]) for i in range(60)}
     monkeypatch.setattr(near_duplicates, "SEARCHED", 7)
     monkeypatch.setattr(near_duplicates, "COUNTED", 100)
+    monkeypatch.setattr(near_duplicates, "SENT", 100)
     found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found.collect()} == expected_groups(texts)
 
