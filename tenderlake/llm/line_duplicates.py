@@ -139,14 +139,29 @@ def meeting_lines(sets: DataFrame) -> DataFrame:
     """Prefix tokens that several different token sets share.
 
     Returns the columns of :func:`prefix_tokens` with ``set_key`` and ``at``, the set's first line,
-    and ``head``, the same of the earliest set with this token.
+    the tokens ``before`` this one, and ``head``, the earliest set with this token.
     """
-    held = prefix_tokens(sets, "at", "set_key")
+    distinct = sets.withColumn("prefix", F.array_distinct("prefix"))  # hashes of two tokens may be equal
+    held = prefix_tokens(distinct, "at", "set_key", "prefix")
+    before = F.slice("prefix", F.lit(1), F.array_position("prefix", F.col("token")).cast("int") - 1)
+    held = held.withColumn("before", before).drop("prefix")
     same_token = Window.partitionBy("token")
-    shared = held.dropDuplicates(["token", "set_key"]).withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
+    shared = held.withColumn("sets", F.count("*").over(same_token)).where("sets > 1")
     return shared.drop("sets").withColumn("head", F.min(F.struct("at", "set_key", "placed", "low", "high")).over(same_token))
 
 
+def possible_pairs(later: DataFrame, meeting: DataFrame) -> DataFrame:
+    """Each set of ``later`` (``set_key``) with every ``earlier`` one that it could be like.
+
+    A pair is made where its lines first meet, not once for every token that they share.
+    """
+    first_shared = ~F.arrays_overlap("later.before", "sooner.before")
+    pairs = later.alias("later").join(meeting.alias("sooner"), "token").where(
+        (F.col("sooner.at") < F.col("later.at")) & could_match("later.", "sooner.") & first_shared
+    )
+    return pairs.select(F.col("later.set_key").alias("set_key"), F.col("sooner.set_key").alias("earlier"))
+
+
 def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """Of pairs (``set_key``, ``earlier``), those with a Jaccard index of 0.75 or more."""
     one = words.select("set_key", F.col("words").alias("own"))
@@ -184,13 +199,8 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), words)
     settled = work.write(heads, "like-the-first")
 
-    later = meeting.drop("head").join(settled, "set_key", "left_anti").alias("later")
-    pairs = later.join(meeting.alias("sooner"), "token").where(
-        (F.col("sooner.at") < F.col("later.at")) & could_match("later.", "sooner.")
-    )
-    others = alike(
-        pairs.select(F.col("later.set_key").alias("set_key"), F.col("sooner.set_key").alias("earlier")).distinct(), words
-    )
+    later = meeting.join(settled, "set_key", "left_anti")
+    others = alike(possible_pairs(later, meeting).distinct(), words)
     matches = (
         settled.unionByName(others)
         .join(sets.select(F.col("set_key").alias("earlier"), F.col("at").alias("match")), "earlier")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlake.llm import near_duplicates
+from tenderlake.llm import line_duplicates, near_duplicates
 from tenderlake.functions.components import connected_components
 from tenderlake.llm.fingerprints import compare_with_edits, containment, distinct_shingles, fingerprint, smaller_bounds
 from tenderlake.llm.line_duplicates import drop_duplicate_lines, find_duplicate_lines
@@ -185,3 +185,15 @@ def test_sketches_estimate_size_and_containment(documents, texts):
         containment(fingerprint(F.lit(texts[0])), fingerprint(F.lit(texts[9]))).alias("share")
     )
     assert row.first()["share"] > 0.85
+
+
+def test_lines_that_share_many_rare_words_are_paired_once(spark):
+    words = [f"w{i}" for i in range(40)]
+    variants = {i: {*words[:i], *words[i + 1 :], f"new{i}"} for i in range(0, 40, 2)}
+    lines = line_duplicates.lines_of(spark.createDataFrame([(i, " ".join(v)) for i, v in variants.items()], "doc_id long, text string"))
+    levels = line_duplicates.frequency_levels(lines)
+    signed = line_duplicates.signed_lines(line_duplicates.hashed_words(lines, 5), levels)
+    meeting = line_duplicates.meeting_lines(signed)
+    number = {row["set_key"]: row["at"]["doc_id"] for row in signed.collect()}
+    pairs = [(number[row["earlier"]], number[row["set_key"]]) for row in line_duplicates.possible_pairs(meeting, meeting).collect()]
+    assert sorted(pairs) == list(combinations(variants, 2))
