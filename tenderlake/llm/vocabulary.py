@@ -24,7 +24,7 @@ import regex
 
 from tenderlake.llm.batches import ragged_ranges
 
-#: Known chunks kept in a Python worker; beyond it the dictionary starts anew.
+#: Known chunks kept in a Python worker; beyond it all go but the most used ones.
 KEPT_CHUNKS = 250_000
 
 NO_RANK = np.iinfo(np.int32).max
@@ -151,14 +151,23 @@ class Encoder:
         self.words = regex.compile(vocabulary.word_pattern)
         self.marked_words = regex.compile(vocabulary.word_pattern + r"|\n")
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.specials)) + ")")
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.uses = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
 
+    def forget(self) -> None:
+        """Keep the chunks met more than once, at most half of ``KEPT_CHUNKS``; the most used stay."""
+        used = np.flatnonzero(self.uses > 1)
+        kept = np.sort(used[np.argsort(-self.uses[used], kind="stable")[: KEPT_CHUNKS // 2]])
+        chunks = list(self.known)  # in the order of their numbers
+        self.known = {chunks[old]: number for number, old in enumerate(kept.tolist())}
+        self.uses = self.uses[kept] // 2  # so that chunks no longer met go in time
+        self.ids = self.ids[ragged_ranges(self.starts[kept], self.lengths[kept])]
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
     def chunks(self, text: str) -> list[str]:
         """Cut a text where no token can cross; their ids, joined, are the text's."""
         if self.vocabulary.lower_case:
@@ -224,6 +233,7 @@ class Encoder:
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         self.starts = np.concatenate([self.starts, held + np.cumsum(per_chunk) - per_chunk])
         self.lengths = np.concatenate([self.lengths, per_chunk])
+        self.uses = np.concatenate([self.uses, np.zeros(len(chunks), dtype=np.int64)])
 
     def _numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of every chunk of all texts, and how many chunks each text has."""
@@ -237,6 +247,7 @@ class Encoder:
         if missing:
             self._learn(list(dict.fromkeys(flat[i] for i in missing)))
             numbers[missing] = [self.known[flat[i]] for i in missing]
+        self.uses += np.bincount(numbers, minlength=len(self.uses))
         return numbers, counts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

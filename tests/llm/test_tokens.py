@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tenderlake.llm import vocabulary
 from tenderlake.llm.encoding import decode, encode, vocabulary_path
 from tenderlake.llm.packing import END_ID, best_fit_packing, complete_bins, pack_documents, pack_pieces, place, sequences, token_pieces
 from tenderlake.llm.token_counts import count_tokens
@@ -31,6 +32,18 @@ def test_ids_equal_the_librarys(name):
     assert encoder.count(texts).tolist() == [len(ids) for ids in expected]
 
 
+def test_common_words_stay_known(monkeypatch):
+    monkeypatch.setattr(vocabulary, "KEPT_CHUNKS", 20)
+    library, encoder = Tokenizer.from_file(vocabulary_path(WORD)), Encoder(Vocabulary(vocabulary_path(WORD)))
+    learn, learned = encoder._learn, Counter()
+    monkeypatch.setattr(encoder, "_learn", lambda chunks: (learned.update(chunks), learn(chunks)))
+    for number in range(30):
+        text = "the common words and " + " ".join(f"rare{number}x{i}" for i in range(8)) + " the common words and"
+        assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 20 + 12
+    assert set(learned.values()) == {1}
+
+
 def test_encode_and_decode(documents, texts, no_documents):
     path = vocabulary_path(WORD)
     library = Tokenizer.from_file(path)
