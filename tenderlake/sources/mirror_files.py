@@ -22,6 +22,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tenderlake.schemas import CONTRACT_COLUMNS, WINNER_COLUMNS
 from tenderlake.sources import archives
+from tenderlake.sources.stores import opened_store
 
 # Readers travel to the Python workers by value, so the workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,13 +37,6 @@ KINDS = {
 }
 
 
-def opened_store(address: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an address and the path there; ``file:/x`` and plain paths are local."""
-    if address.startswith("file:"):
-        address = "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(address)
-
-
 @dataclass
 class Archive(InputPartition):
     """One archive: its path below the mirror's folder."""
