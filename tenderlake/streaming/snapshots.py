@@ -13,10 +13,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenderlake import tables
+from tenderlake.sources.stores import sha256_of
 
 LEDGER_SCHEMA = "src string, path string, sha256 string, bytes long, folder string"
 Reader = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +33,7 @@ def delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
+        .drop("content")  # a value holds 2 GB at most, a file may be larger
     )
 
 
@@ -47,19 +51,30 @@ def held_editions(editions: DataFrame) -> DataFrame:
     return editions.groupBy("src").agg(latest.alias("held")).select("src", "held.*")
 
 
+def with_hash(files: DataFrame) -> DataFrame:
+    """Files with the SHA-256 of their content, ``new_sha256``, read a piece at a time."""
+
+    def add_hash(batches):
+        for batch in batches:
+            hashes = pa.array([sha256_of(path) for path in batch.column("path").to_pylist()], pa.string())
+            yield batch.append_column("new_sha256", hashes)
+
+    return files.mapInArrow(add_hash, T.StructType([*files.schema, T.StructField("new_sha256", T.StringType())]))
+
+
 def take_in(deliveries: DataFrame, batch: int, table_dir: str, read: Reader) -> None:
     """Replace the rows of all files that were delivered with new content.
 
-    Of several deliveries of one file the latest counts. ``read`` gives the rows of a path. Also
-    usable without a stream, on a ``binaryFile`` listing and with a rising ``batch`` number: that
-    finds files that were overwritten in place.
+    Of several deliveries of one file the latest counts. ``read`` gives the rows of a path, which
+    must lie on a store that Arrow opens. Also usable without a stream, on a ``binaryFile`` listing
+    and with a rising ``batch`` number: that finds files that were overwritten in place.
     """
     spark = deliveries.sparkSession
     name = F.regexp_extract("path", r"([^/]+?)(?:\.[^./]*)?\z", 1)
-    file = F.struct("path", "length", F.sha2("content", 256).alias("new_sha256"))
-    latest = deliveries.groupBy(name.alias("src")).agg(F.max_by(file, F.struct("modificationTime", "path")).alias("file"))
+    file = F.max_by(F.struct("path", "length"), F.struct("modificationTime", "path")).alias("file")
+    latest = with_hash(deliveries.groupBy(name.alias("src")).agg(file).select("src", "file.*"))
     held = held_editions(ledger(spark, table_dir).where(F.col("batch") < batch))
-    changed = latest.select("src", "file.*").join(held, "src", "left").where("sha256 is null or sha256 <> new_sha256")
+    changed = latest.join(held, "src", "left").where("sha256 is null or sha256 <> new_sha256")
     entries = []
     for place, row in enumerate(changed.orderBy("src").collect()):  # one row per delivered file
         folder = os.path.join(table_dir, "editions", f"{batch}-{place}")

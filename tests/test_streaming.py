@@ -123,6 +123,19 @@ def test_republished_files_replace_their_rows(spark, tmp_path):
     assert entries[0]["bytes"] == 13
 
 
+def test_deliveries_are_hashed_without_loading_them_whole(spark, tmp_path):
+    import hashlib
+
+    (tmp_path / "landing" / "1").mkdir(parents=True)
+    text = "cig\n" + "A1\n" * 2_000_000  # more than one piece
+    (tmp_path / "landing" / "1" / "a.csv").write_text(text)
+    source, table = S.delivery_stream(spark, str(tmp_path / "landing")), str(tmp_path / "table")
+    assert "content" not in source.columns
+    S.refresh_stream(source, table, str(tmp_path / "ckpt"), lambda session, path: A.read_delimited(session, path, ["cig"], 1 << 20))
+    assert S.ledger(spark, table).first()["sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert S.read_snapshots(spark, table).count() == 2_000_000
+
+
 def test_files_overwritten_in_place_are_found_in_a_listing(spark, tmp_path):
     (tmp_path / "mirror").mkdir()
     for batch, text in enumerate(["cig\nA1\n", "cig\nA1\n", "cig\nA2\n"]):
