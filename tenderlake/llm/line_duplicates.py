@@ -199,8 +199,11 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     heads = alike(with_head.select("set_key", F.col("head.set_key").alias("earlier")).distinct(), words)
     settled = work.write(heads, "like-the-first")
 
-    later = meeting.join(settled, "set_key", "left_anti")
-    others = alike(possible_pairs(later, meeting).distinct(), words)
+    # Written one by one, so that the disk never holds the shuffles of more than one of these steps.
+    later = work.write(meeting.join(settled, "set_key", "left_anti"), "later-lines")
+    pairs = work.write(possible_pairs(later, meeting).distinct(), "possible-pairs")
+    work.delete(meeting, later)
+    others = alike(pairs, words)
     matches = (
         settled.unionByName(others)
         .join(sets.select(F.col("set_key").alias("earlier"), F.col("at").alias("match")), "earlier")
@@ -209,7 +212,7 @@ def find_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     )
     earliest = sets.select("set_key", F.col("at").alias("first")).join(matches, "set_key", "left")
     earliest = written(earliest, "earliest-lines")
-    work.delete(sets, partnered, meeting, words, settled)
+    work.delete(sets, partnered, words, settled, pairs)
     found = keyed.select("at", "set_key").join(earliest, "set_key")
     source = F.coalesce("match", "first")
     return found.where(source < F.col("at")).select(
